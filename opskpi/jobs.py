@@ -12,9 +12,32 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from opskpi.functions import exprs as X
+from opskpi.operators import calendar as calendar_ops
+from opskpi.operators import forecast as forecast_ops
+from opskpi.operators import ownership as ownership_ops
+from opskpi.operators import series as series_ops
+from opskpi.operators import smoothing as smoothing_ops
+from opskpi.operators import stock as stock_ops
+from opskpi.operators import tasks as tasks_ops
+from opskpi.operators.calendar import snapshot_dates_in
 from opskpi.plans import kpis as K
 from opskpi.plans.context import DEFAULT_TARGET, KpiRun
+from opskpi.sources import scans as scan_ops
+from opskpi.sources.snapshots import (
+    REQUIRED_COLUMNS, SNAPSHOT_TABLES, Snapshots, as_dates, read_table, table_path,
+)
+
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("series", T.StringType()),
+    T.StructField("companyId", T.LongType()),
+    T.StructField("snapshotDate", T.DateType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("_seq", T.LongType()),
+])
 
 Targets = Iterable[str | dt.date] | None
 
@@ -55,3 +78,244 @@ def long_term_task_rate(spark: SparkSession, data_dir: str, targets: Targets = N
 def inventory_turnover(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
     """Month-to-date shipped quantity over the average of month-start and current stock."""
     return K.inventory_turnover(_run(spark, data_dir, targets))
+
+
+# ----------------------------------------------------------- shared operators
+
+def snapshot_selection(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """The snapshot date of each input role (T, M0, P1-P3) per target date.
+
+    Fails when the stock table has no rows at a target date. Targets default
+    to every snapshot date of the stock table.
+    """
+    item = read_table(spark, data_dir, "item")
+    chosen = as_dates(targets) if targets is not None else snapshot_dates_in(item)
+    return calendar_ops.snapshot_selection(item, spark, chosen)
+
+
+def task_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both task kinds of every snapshot in one typed table with the owning company."""
+    return tasks_ops.task_normalize(Snapshots.read(spark, data_dir))
+
+
+def snapshot_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month (YYYY-MM of the latest date) each snapshot of each table reports on."""
+    parts = [
+        read_table(spark, data_dir, name).groupBy("date").agg(F.max("date").alias("_latest"))
+        .select(F.lit(name).alias("table_name"), "date", X.month_label("_latest").alias("month"))
+        for name in SNAPSHOT_TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def item_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One owning company and project per item and snapshot date."""
+    return ownership_ops.item_ownership(Snapshots.read(spark, data_dir)).select(*ownership_ops.OWNERSHIP_COLUMNS)
+
+
+def item_ownership_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ownership as inventory turnover uses it: the last outbound line may leave an item unowned."""
+    return ownership_ops.item_ownership_turnover(Snapshots.read(spark, data_dir)).select(
+        *ownership_ops.OWNERSHIP_COLUMNS
+    )
+
+
+def task_lead_times(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Lead time in hours of every task completed in the target month."""
+    return K.task_lead_times(_run(spark, data_dir, targets))
+
+
+def historical_lead_times(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Lead times of tasks completed in each of the three previous month-ends, from their own snapshots."""
+    return K.historical_lead_times(_run(spark, data_dir, targets))
+
+
+def sla_thresholds(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Per company and task kind, the exact 80th percentile of positive historical lead times."""
+    return K.sla_thresholds(_run(spark, data_dir, targets)).select(
+        "target_date", "company_id", "task_type", "sample_size", "p80"
+    )
+
+
+def sla_breach_flags(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Each task completed in the target month with its threshold and a strict breach flag."""
+    return K.sla_breach_flags(_run(spark, data_dir, targets))
+
+
+def shipping_completion_cohort(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """The shipments each company had to finish this month and whether each was finished."""
+    return K.shipping_completion_cohort(_run(spark, data_dir, targets))
+
+
+def project_completion_cohort(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """The projects each company had to finish this month and whether each was finished."""
+    return K.project_completion_cohort(_run(spark, data_dir, targets))
+
+
+def line_shipped_quantity(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Quantity each outbound line shipped since the first of the month."""
+    return K.turnover_lines(_run(spark, data_dir, targets))
+
+
+def company_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock on hand per owning company in every snapshot."""
+    snap = Snapshots.read(spark, data_dir)
+    return stock_ops.company_stock(snap.item, ownership_ops.item_ownership_turnover(snap)).select(
+        "date", "company_id", "stock", "item_count"
+    )
+
+
+def safety_stock_item_flags(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Each owned item's stock against its safety stock, with both profiles' secured flags."""
+    return K.safety_stock_items(_run(spark, data_dir, targets))
+
+
+def active_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with projects on each snapshot date, which the task report always lists."""
+    return K.active_companies(read_table(spark, data_dir, "project"))
+
+
+# ------------------------------------------------------------ monthly profile
+
+def _monthly(df: DataFrame, value: str, alias: str | None = None) -> DataFrame:
+    return df.select(X.month_label("target_date").alias("month"), "company_id", F.col(value).alias(alias or value))
+
+
+def safety_stock_rate_monthly(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Share of owned items whose present quantity meets a present safety stock."""
+    return _monthly(K.safety_stock_rate(_run(spark, data_dir, targets), K.MONTHLY), "safety_stock_rate",
+                    "safety_stock_rate_monthly")
+
+
+def shipment_lead_time_monthly(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Unrounded mean shipment lead time of the month, negative durations included."""
+    return _monthly(K.shipment_lead_time(_run(spark, data_dir, targets), K.MONTHLY), "shipment_lead_time_avg_hours",
+                    "shipment_lead_time")
+
+
+def shipping_completion_rate_monthly(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Shipping completion rate with the monthly export's status words."""
+    return _monthly(K.shipping_completion_rate(_run(spark, data_dir, targets), K.MONTHLY), "shipping_completion_rate")
+
+
+def project_completion_rate_monthly(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Project completion rate carrying over only projects in progress at the previous month-end."""
+    return _monthly(K.project_completion_rate(_run(spark, data_dir, targets), K.MONTHLY), "project_completion_rate")
+
+
+def long_term_task_rate_monthly(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Share of long-running tasks, for companies that completed a task in the month."""
+    return _monthly(K.long_term_task_rate(_run(spark, data_dir, targets), K.MONTHLY), "long_term_task_rate")
+
+
+def inventory_turnover_monthly(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Turnover crediting shipments to the shipping project's company; null for zero average stock."""
+    return _monthly(K.inventory_turnover(_run(spark, data_dir, targets), K.MONTHLY), "inventory_turnover",
+                    "turnover_monthly")
+
+
+# ------------------------------------------------------------------ histories
+
+def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both KPI histories as one typed long table; a missing file gives no rows for its series."""
+    return series_ops_history(spark, data_dir).drop("_seq")
+
+
+def series_ops_history(spark: SparkSession, data_dir: str, names: Iterable[str] | None = None) -> DataFrame:
+    names = list(names) if names is not None else list(series_ops.HISTORIES)
+    parts = []
+    for name in names:
+        df = series_ops.read_history(spark, table_path(data_dir, name), series_ops.HISTORIES[name])
+        if df is not None:
+            parts.append(df)
+    if not parts:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return series_ops_history(spark, data_dir, [name])
+
+
+def series_month_end_filter(spark: SparkSession, data_dir: str, history: str = "leadtime_history") -> DataFrame:
+    """One row per company and month-end of a history; rows dated mid-month are dropped."""
+    return series_ops.month_end_filter(_history(spark, data_dir, history)).select("companyId", "snapshotDate", "value")
+
+
+def series_month_end_snap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One non-negative turnover value per company and month, mid-month rows moved to the month-end."""
+    return series_ops.month_end_snap(_history(spark, data_dir, "turnover_history")).select(
+        "companyId", "snapshotDate", "value"
+    )
+
+
+def lead_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    hist = series_ops.month_end_filter(_history(spark, data_dir, "leadtime_history"))
+    return hist.filter(F.col("value").isNotNull())
+
+
+def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven forecast features of each company's monthly lead-time series."""
+    return series_ops.features(lead_time_series(spark, data_dir))
+
+
+def lead_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-month shipment lead time per company from one boosted-tree model per company."""
+    return forecast_ops.lead_time_forecast(lead_time_series(spark, data_dir))
+
+
+def lead_time_forecast_horizon(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
+    """Shipment lead time for each of the next `horizon` months, predictions fed back."""
+    return forecast_ops.lead_time_forecast_horizon(lead_time_series(spark, data_dir), horizon)
+
+
+def smoothing_forecast(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
+    """Damped-trend exponential smoothing of each company's monthly turnover."""
+    snap = series_ops.month_end_snap(_history(spark, data_dir, "turnover_history"))
+    return forecast_ops.smoothing_forecast(snap, horizon)
+
+
+def turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-month turnover: smoothing plus boosted trees on its residuals, floored at zero."""
+    snap = series_ops.month_end_snap(_history(spark, data_dir, "turnover_history"))
+    return forecast_ops.turnover_forecast(snap)
+
+
+def turnover_horizon_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_ops.clean_for_horizon(_history(spark, data_dir, "turnover_history"))
+
+
+def turnover_forecast_horizon(
+    spark: SparkSession, data_dir: str, horizon: int = 1, min_history: int = forecast_ops.TURNOVER_HORIZON_MIN_HISTORY
+) -> DataFrame:
+    """The turnover hybrid for each of the next `horizon` months."""
+    return forecast_ops.turnover_forecast_horizon(turnover_horizon_series(spark, data_dir), horizon, min_history)
+
+
+def forecast_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which forecast models each company's history supports, by usable monthly points."""
+    lead = lead_time_series(spark, data_dir).groupBy("companyId").agg(F.count("*").alias("leadtime_points"))
+    turn = series_ops.month_end_snap(_history(spark, data_dir, "turnover_history")).groupBy("companyId").agg(
+        F.count("*").alias("turnover_points")
+    )
+    both = lead.join(turn, "companyId", "full").fillna(0, subset=["leadtime_points", "turnover_points"])
+    return both.select(
+        "companyId", "leadtime_points", "turnover_points",
+        (F.col("leadtime_points") >= forecast_ops.LEAD_TIME_MIN_HISTORY).alias("lead_time_model"),
+        (F.col("turnover_points") >= forecast_ops.TURNOVER_MIN_HISTORY).alias("turnover_smoothing"),
+        (F.col("turnover_points") >= forecast_ops.TURNOVER_MIN_HISTORY + 6).alias("turnover_trees"),
+        (F.col("turnover_points") >= smoothing_ops.SEASONAL_MIN_POINTS).alias("turnover_seasonal"),
+    )
+
+
+def validated_scan(
+    spark: SparkSession, data_dir: str, table: str = "project", required: list[str] | None = None
+) -> DataFrame:
+    """A snapshot table with exactly its required columns, in order; fails if absent or incomplete."""
+    return scan_ops.validated_scan(spark, table_path(data_dir, table), required or REQUIRED_COLUMNS[table])
