@@ -24,9 +24,15 @@ from opskpi.operators import smoothing as smoothing_ops
 from opskpi.operators import stock as stock_ops
 from opskpi.operators import tasks as tasks_ops
 from opskpi.operators.calendar import snapshot_dates_in
+from opskpi.plans import backfill as backfill_plans
+from opskpi.plans import history as history_plans
 from opskpi.plans import kpis as K
+from opskpi.plans import report as report_plans
 from opskpi.plans.context import DEFAULT_TARGET, KpiRun
 from opskpi.sources import scans as scan_ops
+from opskpi.sources import sinks
+from opskpi.sources.workdir import job_dir
+from opskpi.streaming import snapshot_stream as stream_ops
 from opskpi.sources.snapshots import (
     REQUIRED_COLUMNS, SNAPSHOT_TABLES, Snapshots, as_dates, read_table, table_path,
 )
@@ -38,6 +44,12 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
     T.StructField("_seq", T.LongType()),
 ])
+QUALITY_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("issue", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("date", T.DateType()),
+])
 
 Targets = Iterable[str | dt.date] | None
 
@@ -319,3 +331,94 @@ def validated_scan(
 ) -> DataFrame:
     """A snapshot table with exactly its required columns, in order; fails if absent or incomplete."""
     return scan_ops.validated_scan(spark, table_path(data_dir, table), required or REQUIRED_COLUMNS[table])
+
+
+# -------------------------------------------------------------------- reports
+
+def _forecasts_for_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return lead_time_forecast(spark, data_dir), turnover_forecast(spark, data_dir)
+
+
+def daily_report(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """The daily report rows: fourteen metrics per company, forecasts included, absent metrics 0."""
+    run = _run(spark, data_dir, targets)
+    calendar_ops.require_stock_snapshots(run.base.item, run.targets)
+    lead, turn = _forecasts_for_report(spark, data_dir)
+    return report_plans.daily_report(run, lead, turn)
+
+
+def report_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None, targets: Targets = None) -> DataFrame:
+    """Write one JSON report file per company and date; returns (companyId, path, payload)."""
+    out = output_dir or job_dir(spark, "reports")
+    payloads = sinks.report_payloads(daily_report(spark, data_dir, targets)).checkpoint()
+    sinks.write_report_files(payloads, out)
+    return payloads
+
+
+def kpi_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None, targets: Targets = None,
+                 batch_size: int | None = None) -> DataFrame:
+    """The twelve daily figures for many dates, stored partitioned by date and resumable."""
+    frames = {n: read_table(spark, data_dir, n) for n in SNAPSHOT_TABLES}
+    return backfill_plans.kpi_backfill(spark, frames, output_dir or job_dir(spark, "kpi_backfill"), targets, batch_size)
+
+
+def monthly_kpi_report(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """The six monthly-profile KPIs side by side for a month-end."""
+    return report_plans.monthly_kpi_report(_run(spark, data_dir, targets))
+
+
+def profile_reconciliation(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Where the daily and monthly definitions of each KPI disagree, per company."""
+    return report_plans.profile_reconciliation(_run(spark, data_dir, targets)).select(
+        "kpi", "company_id", "daily_value", "monthly_value", "difference")
+
+
+def monthly_forecast_report(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    """Lead time and turnover forecasts for the next `horizon` months, side by side."""
+    lead = lead_time_forecast_horizon(spark, data_dir, horizon).select(
+        "companyId", "snapshotDate", "shipmentLeadTimeAvg_pred")
+    turn = turnover_forecast_horizon(spark, data_dir, horizon).select(
+        "companyId", "snapshotDate", "turnOverRate_pred")
+    both = lead.unionByName(turn, allowMissingColumns=True).filter(F.col("companyId").isNotNull())
+    return both.groupBy("companyId", "snapshotDate").agg(
+        F.max("shipmentLeadTimeAvg_pred").alias("shipmentLeadTimeAvg_pred"),
+        F.max("turnOverRate_pred").alias("turnOverRate_pred"),
+    )
+
+
+def kpi_history_rebuild(spark: SparkSession, data_dir: str, history_dir: str | None = None,
+                        targets: Targets = None) -> DataFrame:
+    """Upsert month-end lead time and turnover from the snapshots into the cleaned histories."""
+    lead = series_ops.month_end_filter(_history(spark, data_dir, "leadtime_history")).filter(
+        F.col("value").isNotNull()).select("companyId", "snapshotDate", F.col("value").alias("shipmentLeadTimeAvg"))
+    turn = series_ops.month_end_filter(_history(spark, data_dir, "turnover_history")).filter(
+        F.col("value").isNotNull()).select("companyId", "snapshotDate", F.col("value").alias("turnOverRate"))
+    old = history_plans.upsert(lead, turn.select("companyId", "snapshotDate", "turnOverRate"))
+    if targets is None:
+        targets = history_plans.month_ends_with_month_start(snapshot_dates_in(read_table(spark, data_dir, "item")))
+    new = history_plans.computed_history(_run(spark, data_dir, targets))
+    table = f"{history_dir or job_dir(spark, 'history')}/kpi_history"
+    return history_plans.rebuild(spark, old, new, table)
+
+
+def snapshot_availability_check(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Every snapshot input each target date needs, with its row count and status."""
+    chosen = as_dates(targets) if targets is not None else snapshot_dates_in(read_table(spark, data_dir, "item"))
+    snap = Snapshots.read(spark, data_dir, calendar_ops.snapshot_dates_for(chosen))
+    return report_plans.snapshot_availability(spark, snap, chosen)
+
+
+def snapshot_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rows per table, date and defect that the KPIs drop or that break key assumptions."""
+    raw = {n: read_table(spark, data_dir, n).select(*REQUIRED_COLUMNS[n]) for n in SNAPSHOT_TABLES}
+    out = f"{output_dir or job_dir(spark, 'quality')}/quality_audit"
+    audit = report_plans.snapshot_quality_audit(raw)
+    audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(out)
+    return spark.read.schema(QUALITY_SCHEMA).parquet(out).select("table_name", "date", "issue", "row_count")
+
+
+def snapshot_stream_report(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Run the snapshot stream over a landing folder until every landed day is handled; return its table."""
+    query = stream_ops.start(spark, landing_dir, output_dir, checkpoint_dir, available_now=True)
+    query.awaitTermination()
+    return stream_ops.read_output(spark, output_dir)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opskpi.functions.exprs import nan_to_null
 
@@ -41,6 +42,28 @@ REQUIRED_COLUMNS = {
     "item": ["date", "item_id", "item_quantity", "safety_stock"],
 }
 
+_TYPES = {
+    "date": T.DateType(),
+    "logistics_processed_quantity": T.DoubleType(),
+    "item_quantity": T.DoubleType(),
+    "safety_stock": T.DoubleType(),
+}
+_TEXT = {
+    "project_status", "project_create_date", "project_end_date", "project_expected_end_date",
+    "inventory_created_at", "inventory_status", "inventory_completed_at",
+    "logistic_created_at", "logistics_status", "logistics_completed_at",
+}
+
+
+def table_schema(name: str) -> T.StructType:
+    """The typed schema of a snapshot table: ids bigint, export text string, quantities double."""
+    fields = []
+    for c in REQUIRED_COLUMNS[name]:
+        t = _TYPES.get(c) or (T.StringType() if c in _TEXT else T.LongType())
+        fields.append(T.StructField(c, t))
+    return T.StructType(fields)
+
+
 # Columns whose NaN is turned into null at ingest (Spark orders NaN above every number).
 _FLOAT_COLUMNS = {
     "logistics_item": ["logistics_processed_quantity"],
