@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opskpi.functions.workers import ensure_on_workers
 from opskpi.operators import smoothing, trees
 from opskpi.operators.series import feature_matrix
 
@@ -40,6 +41,7 @@ def round3(x: float) -> float:
 
 def gate(series: DataFrame, min_history: int) -> DataFrame:
     """Companies with at least `min_history` rows (a window count per company)."""
+    ensure_on_workers(series.sparkSession)
     n = F.count("*").over(Window.partitionBy("companyId"))
     return series.withColumn("_n", n).filter(F.col("_n") >= min_history).drop("_n")
 
