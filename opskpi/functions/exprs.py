@@ -58,7 +58,7 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def round_half_even(c: str | Column, digits: int) -> Column:
-    """Round half to even at `digits` decimals, as NumPy and Python do.
+    """Round the way NumPy and pandas do: scale, round half to even, unscale.
 
     Spark's `round` rounds half up and `bround` works on the decimal value, so
     the scaled double is rounded with `rint` instead. Adding 0.0 clears -0.0.
