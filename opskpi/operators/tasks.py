@@ -55,8 +55,11 @@ def left_lookup(df: DataFrame, dim: DataFrame, keys: list[str], nullable_key: st
     partition; sending them straight to the output avoids that hot partition.
     """
     keyed = df.filter(F.col(nullable_key).isNotNull()).join(dim, keys, "left")
-    unkeyed = df.filter(F.col(nullable_key).isNull())
-    return keyed.unionByName(unkeyed, allowMissingColumns=True)
+    looked_up = [f for f in dim.schema.fields if f.name not in keys]
+    unkeyed = df.filter(F.col(nullable_key).isNull()).select(
+        *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in looked_up]
+    )
+    return keyed.unionByName(unkeyed)
 
 
 def _typed(raw: DataFrame, status: Column) -> DataFrame:
