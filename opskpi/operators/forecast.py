@@ -40,10 +40,20 @@ def round3(x: float) -> float:
 
 
 def gate(series: DataFrame, min_history: int) -> DataFrame:
-    """Companies with at least `min_history` rows (a window count per company)."""
-    ensure_on_workers(series.sparkSession)
+    """Companies with at least `min_history` rows, spread over every core by company.
+
+    The histories are small, so adaptive execution would merge their shuffle
+    into one partition and train every company's model in one task. An explicit
+    hash repartition to the cluster's default parallelism is kept as it is, and
+    the window count and the per-company `applyInPandas` reuse it without
+    another shuffle.
+    """
+    spark = series.sparkSession
+    ensure_on_workers(spark)
+    parts = max(1, spark.sparkContext.defaultParallelism)
     n = F.count("*").over(Window.partitionBy("companyId"))
-    return series.withColumn("_n", n).filter(F.col("_n") >= min_history).drop("_n")
+    spread = series.repartition(parts, "companyId")
+    return spread.withColumn("_n", n).filter(F.col("_n") >= min_history).drop("_n")
 
 
 def _sorted(pdf: pd.DataFrame) -> tuple[list[dt.date], np.ndarray]:
