@@ -2,7 +2,7 @@
 
 A sort-merge join sends every row of one key to one task. When a key is hot
 (one item on a tenth of all shipment lines, say), that task does a tenth of
-the whole job. `salted_join` finds the hot keys with a small aggregate, then
+the whole job. `salted_join` finds the hot keys with a frequent-items sketch, then
 spreads each hot key of the big side over `buckets` sub-keys and copies the
 matching rows of the small side once per sub-key. Cold keys join as usual.
 """
@@ -15,19 +15,17 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def hot_keys(big: DataFrame, column: str, min_share: float = 0.01, max_keys: int = 1000) -> list:
-    """Values of `column` holding at least `min_share` of `big`'s rows.
+def hot_keys(big: DataFrame, column: str, min_share: float = 0.01) -> list:
+    """Values of `column` that may hold at least `min_share` of `big`'s rows.
 
-    At most `max_keys` values come back (with a 1% share there are at most 100),
-    so the list taken to the driver is bounded whatever the data size.
+    Spark's frequent-items sketch (`DataFrame.stat.freqItems`) finds them in
+    one pass with memory bounded by 1 / `min_share` counters per task; it never
+    misses a value above the share and may add a few below it, which are then
+    salted needlessly but joined correctly. At most about 1 / `min_share`
+    values reach the driver, whatever the data size.
     """
-    total = big.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(total * min_share))
-    counts = big.filter(F.col(column).isNotNull()).groupBy(column).count()
-    rows = counts.filter(F.col("count") >= threshold).orderBy(F.col("count").desc()).limit(max_keys).collect()
-    return [r[column] for r in rows]
+    found = big.select(column).stat.freqItems([column], support=min_share).first()
+    return [v for v in (found[0] if found else []) if v is not None]
 
 
 def salted_join(

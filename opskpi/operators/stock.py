@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opskpi.operators.skew import salted_join
+from opskpi.operators.skew import hot_keys, salted_join
 
 
 def item_stock(item: DataFrame) -> DataFrame:
@@ -43,6 +43,8 @@ def line_quantities(logistics_item: DataFrame, ownership: DataFrame, hot_items:
         F.max("logistics_processed_quantity").alias("quantity")
     )
     owners = ownership.filter(F.col("company_id").isNotNull()).select("date", "item_id", "company_id")
+    if hot_items is None:
+        hot_items = hot_keys(logistics_item, "item_id")
     joined = salted_join(
         per_line, owners, ["date", "item_id"], "inner", hot_on="item_id", spread_by="logistics_item_id", hot=hot_items
     )
