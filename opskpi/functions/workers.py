@@ -1,10 +1,11 @@
 """Make this package importable by the Python workers that run grouped pandas code.
 
 `applyInPandas` pickles the group function by reference, so every Python
-worker must be able to import `opskpi`. Where the package is installed on the
-executors (a wheel, or `--py-files` at submit time) nothing is done. Otherwise
-the package is zipped once per Spark application and shipped with
-`SparkContext.addPyFile`, which Spark serves to every executor itself.
+worker must be able to import `opskpi`. On a cluster the package must be
+installed on the executors (a wheel) or shipped with `--py-files` at submit
+time; a clear error says so otherwise. A local-mode session, whose workers run
+on this machine, gets the package zipped once and added with
+`SparkContext.addPyFile`.
 """
 
 from __future__ import annotations
@@ -45,8 +46,14 @@ def ensure_on_workers(spark: SparkSession) -> None:
     """Ship the package to the executors unless they can already import it."""
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _shipped or _installed() or _on_worker_path():
+    shipped_at_submit = bool(sc.getConf().get("spark.submit.pyFiles", "")) or not _PACKAGE_DIR.is_dir()
+    if app in _shipped or shipped_at_submit or _installed() or _on_worker_path():
         return
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "the opskpi package is not importable on the executors: install it there "
+            "or pass it with --py-files when submitting the application"
+        )
     sc.addPyFile(_zip_package())
     _shipped.add(app)
     if str(_PACKAGE_DIR.parent) not in sys.path:
