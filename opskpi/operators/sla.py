@@ -2,9 +2,9 @@
 
 The threshold of a company and task kind is the exact, linearly interpolated
 80th percentile of its positive lead times over the three previous month-end
-snapshots. Spark's `percentile` aggregate is exact and keeps a map from value
-to count, merged map-side, so its buffer grows with the number of distinct
-durations of a group (bounded by the time resolution), not with its rows.
+snapshots. It is computed with `exact_quantile`, which ranks only a narrow
+bracket of values per group, so a company holding a large share of all tasks
+never has all its durations gathered in one task.
 """
 
 from __future__ import annotations
@@ -12,16 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opskpi.operators.quantile import exact_quantile
+
 SLA_QUANTILE = 0.8
 
 
 def thresholds(history: DataFrame) -> DataFrame:
     """(target_date, company_id, task_type, sample_size, p80) over lead_time > 0."""
-    return (
-        history.filter(F.col("lead_time") > 0)
-        .groupBy("target_date", "company_id", "task_type")
-        .agg(F.count("*").alias("sample_size"), F.percentile("lead_time", SLA_QUANTILE).alias("p80"))
-    )
+    positive = history.filter(F.col("lead_time") > 0)
+    return exact_quantile(positive, ["target_date", "company_id", "task_type"], "lead_time", SLA_QUANTILE, alias="p80")
 
 
 def breach_flags(tasks: DataFrame, sla: DataFrame) -> DataFrame:
