@@ -73,7 +73,7 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.join(places, "doc").select("doc", F.explode("places").alias("pos"), F.split("text", "\n").alias("lines")).select(
         F.struct("doc", "pos").alias("first"), F.col("lines")[F.col("pos")].alias("line"))
     texts = stored(texts.dropDuplicates(["first"]), "near-lines")
-    variants = _variants(wanted.join(texts, "first"))
+    variants = stored(_variants(wanted.join(texts, "first")), "line-variants")
     earliest = variants.groupBy("variant").agg(
         F.min("first").alias("any"), F.min(F.when(F.col("is_whole"), F.col("first"))).alias("whole"), F.count("*").alias("n"))
     pairs = variants.join(earliest.filter("n > 1"), "variant").select(
