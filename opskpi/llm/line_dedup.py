@@ -27,12 +27,12 @@ HASH = ["h1", "h2"]
 
 
 def _half_keys(line: Column, size: Column) -> Column:
-    """Structs (side, size, key): each half of a line, as it is when the shorter line of a pair has `size` or `size - 1` characters."""
+    """Structs (side, size, is_shorter, key): each half of a line, as it is when the shorter line of a pair has `size` or `size - 1` characters."""
     keys = []
     for shorter in (size, size - 1):
         head = F.floor(shorter / 2).cast("int")
         tail = (shorter - head).cast("int")
-        keys += [F.struct(F.lit(side).alias("side"), shorter.alias("size"), F.xxhash64(F.lit(side), shorter, half).alias("key"))
+        keys += [F.struct(F.lit(side).alias("side"), shorter.alias("size"), (shorter == size).alias("is_shorter"), F.xxhash64(F.lit(side), shorter, half).alias("key"))
                  for side, half in (("head", F.left(line, head)), ("tail", F.right(line, tail)))]
     return F.when(size > MIN_NEAR_CHARS, F.array(*keys))
 
@@ -53,21 +53,24 @@ def _variants(candidates: DataFrame) -> DataFrame:
     head = F.floor(F.col("size") / 2).cast("int")
     rest = F.when(F.col("side") == "head", F.substring("line", head + 1, F.length("line"))).otherwise(
         F.left("line", (F.length("line") - (F.col("size") - head)).cast("int")))
-    rows = candidates.withColumn("rest", rest).withColumn("same_size", F.length("line") == F.col("size"))
+    rows = candidates.withColumn("rest", rest)
 
     def without(i: Column) -> Column:
         text = F.concat(F.substring("rest", F.lit(1), i - 1), F.substring("rest", i + 1, F.length("rest")))
-        return F.xxhash64("key", F.when(F.col("same_size"), i).otherwise(0), text)
+        return F.xxhash64("key", F.when(F.col("is_shorter"), i).otherwise(0), text)
 
-    deleted = F.when(F.length("rest") > 0, F.transform(F.sequence(F.lit(1), F.length("rest")), without))
-    whole = rows.filter("same_size").select(F.xxhash64("key", F.lit(0), "rest").alias("variant"), "first", F.lit(True).alias("is_whole"))
+    useful = (F.length("rest") > 0) & (~F.col("is_shorter") | (F.col("shorter") > 1))
+    deleted = F.when(useful, F.transform(F.sequence(F.lit(1), F.length("rest")), without))
+    whole = rows.filter("is_shorter and longer > 0").select(F.xxhash64("key", F.lit(0), "rest").alias("variant"), "first", F.lit(True).alias("is_whole"))
     return rows.select(F.explode(deleted).alias("variant"), "first", F.lit(False).alias("is_whole")).unionByName(whole)
 
 
 def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """(first, earlier): distinct lines that are one edit away from an earlier line."""
     halves = distinct.select("first", F.explode("halves").alias("half")).select("first", "half.*")
-    shared = halves.groupBy("key").count().filter("count > 1").select("key")
+    shared = halves.groupBy("key").agg(
+        F.count_if("is_shorter").alias("shorter"), F.count_if(~F.col("is_shorter")).alias("longer")).filter(
+        "shorter > 1 or (shorter = 1 and longer > 0)")
     wanted = stored(halves.join(shared, "key"), "shared-halves")
     places = wanted.select("first.doc", "first.pos").distinct().groupBy("doc").agg(F.collect_list("pos").alias("places"))
     texts = docs.join(places, "doc").select("doc", F.explode("places").alias("pos"), F.split("text", "\n").alias("lines")).select(

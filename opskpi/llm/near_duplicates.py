@@ -16,17 +16,23 @@ alike. The steps:
 4. Every member of a posting list is compared with the list's first member, which
    is linear however long the list is. Classes that are thereby linked to it need
    no comparison with each other: they are in one component already. Only members
-   that stay outside the first member's component are compared with the rest.
+   that stay outside the first member's component meet the rest of the list. Such a
+   pair becomes a row only in the first list the two share, and only if parity sketches
+   (one bit per bucket of shingles, so that the bits that differ tell how many
+   shingles do) leave it possible that they are alike.
 5. Candidates must agree in MIN_MATCHES coordinates, then pass the exact
    comparison of full shingle sets. Links join into components.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +44,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COORDINATES = 48
 MIN_MATCHES = 22
+PARITY_BITS = 512
+PARITY = [f"parity{i}" for i in range(PARITY_BITS // 64)]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -73,19 +81,28 @@ def signature(found: np.ndarray, block: int = 4096) -> np.ndarray:
     return (value & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """Whether each of PARITY_BITS buckets holds an odd number of shingles, as 64-bit integers."""
+    odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<i8")
+
+
 @F.arrow_udf(T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()),
-                           T.StructField("signature", T.ArrayType(T.IntegerType()))]))
+                           T.StructField("signature", T.ArrayType(T.IntegerType())),
+                           T.StructField("parity", T.ArrayType(T.LongType()))]))
 def sketch(texts: pa.Array) -> pa.Array:
-    """Size and key of each shingle set, and its signature (null for an empty set)."""
-    sizes, keys, signatures = [], [], []
+    """Size and key of each shingle set, its signature and its parity sketch (null for an empty set)."""
+    sizes, keys, signatures, parities = [], [], [], []
     for t in texts.cast(pa.binary()):
         found = shingles(t.as_buffer().to_pybytes()) if t.is_valid else np.zeros(0, np.uint64)
         sizes.append(len(found))
         keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
         signatures.append(signature(found) if len(found) else None)
+        parities.append(parity(found) if len(found) else None)
     return pa.StructArray.from_arrays(
-        [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
-        names=["n_shingles", "set_key", "signature"])
+        [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int32())),
+         pa.array(parities, pa.list_(pa.int64()))],
+        names=["n_shingles", "set_key", "signature", "parity"])
 
 
 @F.arrow_udf(T.BinaryType())
@@ -106,14 +123,28 @@ def alike(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _prefix_posts(classes: DataFrame) -> DataFrame:
-    """(key, doc): each class under the rare coordinate-value pairs in which it must meet a partner."""
+    """(key, doc, keys): each class under all the rare coordinate-value pairs in which it must meet a partner."""
     coordinate = F.shiftleft(F.col("pos").cast("long"), 32)
     posts = classes.select("doc", F.posexplode("signature")).select(
         "doc", (coordinate + F.col("col").cast("long") + F.lit(2**31)).alias("key"))
     shared = posts.groupBy("key").count().filter("count > 1")
     ranked = posts.join(shared, "key").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("keys"))
     prefix = F.slice("keys", F.lit(1), F.size("keys") - MIN_MATCHES + 1)
-    return ranked.filter(F.size("keys") >= MIN_MATCHES).select("doc", F.explode(prefix.key).alias("key"))
+    return ranked.filter(F.size("keys") >= MIN_MATCHES).select("doc", prefix.key.alias("keys")).select(
+        "doc", "keys", F.explode("keys").alias("key"))
+
+
+def _may_be_alike() -> Column:
+    """False only for pairs whose parity sketches differ more than those of alike sets ever do.
+
+    Alike sets of a and b shingles differ in at most (a + b) * (1 - t) / (1 + t) of them
+    for a similarity t. That many shingles flip a binomial-like number of bits; four
+    standard deviations above its mean are still let through.
+    """
+    least = MIN_PERCENT / 100
+    spread = (F.col("n_shingles") + F.col("other_n_shingles")) * (2 * (1 - least) / (1 + least) / PARITY_BITS)
+    most = PARITY_BITS / 2 * (1 - F.exp(-spread)) + 4 * F.sqrt(PARITY_BITS / 4 * (1 - F.exp(-2 * spread)))
+    return functools.reduce(operator.add, [F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in PARITY]) <= most + 1
 
 
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -141,7 +172,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     sketches = stored(docs.select("doc", sketch("text").alias("s")).select("doc", "s.*"), "sketches")
     classes = stored(
-        sketches.filter("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc", "signature")).alias("first"))
+        sketches.filter("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc", "n_shingles", "signature", "parity")).alias("first"))
         .select("set_key", "first.*"), "classes")
     posts = stored(_prefix_posts(classes), "posts")
     heads = posts.groupBy("key").agg(F.min("doc").alias("head"))
@@ -152,18 +183,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # Members outside the component of their list's first member meet the rest of that list.
     labels = found.select(F.col("node").alias("doc"), "component")
-    own = F.coalesce("component", "doc")
-    placed = stored(posts.join(labels, "doc", "left").select("key", "doc", own.alias("component")), "placed-posts")
+    bits = [F.col("parity")[i].alias(p) for i, p in enumerate(PARITY)]
+    placed = stored(
+        posts.join(labels, "doc", "left").join(classes.select("doc", "n_shingles", *bits), "doc")
+        .withColumn("component", F.coalesce("component", "doc")), "placed-posts")
     head_labels = placed.groupBy("key").agg(F.min_by("component", "doc").alias("head_component"), F.min("doc").alias("head"))
     outside = placed.join(head_labels, "key").filter("component != head_component")
-    others = placed.select("key", F.col("doc").alias("other"), F.col("component").alias("other_component"))
-    rest = outside.join(others, "key").filter("component != other_component and other != head").select(
-        F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+    others = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "key"])
+    # Two outsiders would meet twice.
+    once = F.col("other_doc") > F.when(F.col("other_component") != F.col("head_component"), F.col("doc")).otherwise(F.col("head"))
+    first_shared = F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key")
+    rest = outside.join(others, "key").filter(
+        (F.col("component") != F.col("other_component")) & once & _may_be_alike() & first_shared).select(
+        F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")).distinct()
     more = stored(_links(rest, classes, docs), "links")
     final = connected_components(links.unionByName(more))
 
     of_class = classes.join(final, classes["doc"] == final["node"], "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))
     component = F.coalesce("component", "doc")
-    return sketches.join(of_class, "set_key", "left").select(
+    return sketches.select("doc", "n_shingles", "set_key").join(of_class, "set_key", "left").select(
         F.col("doc").alias("doc_id"), "n_shingles", component.alias("component_id"), (component == F.col("doc")).alias("kept"))
