@@ -44,7 +44,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COORDINATES = 48
 MIN_MATCHES = 22
-PARITY_BITS = 512
+PARITY_BITS = 1024
 PARITY = [f"parity{i}" for i in range(PARITY_BITS // 64)]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -138,12 +138,14 @@ def _may_be_alike() -> Column:
     """False only for pairs whose parity sketches differ more than those of alike sets ever do.
 
     Alike sets of a and b shingles differ in at most (a + b) * (1 - t) / (1 + t) of them
-    for a similarity t. That many shingles flip a binomial-like number of bits; four
-    standard deviations above its mean are still let through.
+    for a similarity t. Each of those flips a random bit, so the flipped bits that remain
+    have a known mean and variance; five standard deviations above the mean are let through.
     """
     least = MIN_PERCENT / 100
-    spread = (F.col("n_shingles") + F.col("other_n_shingles")) * (2 * (1 - least) / (1 + least) / PARITY_BITS)
-    most = PARITY_BITS / 2 * (1 - F.exp(-spread)) + 4 * F.sqrt(PARITY_BITS / 4 * (1 - F.exp(-2 * spread)))
+    differ = (F.col("n_shingles") + F.col("other_n_shingles")) * ((1 - least) / (1 + least))
+    fade = F.exp(differ * (-2 / PARITY_BITS))
+    variance = PARITY_BITS / 4 * (1 - fade * fade) - differ * fade * fade
+    most = PARITY_BITS / 2 * (1 - fade) + 5 * F.sqrt(F.greatest(variance, F.lit(0.0)))
     return functools.reduce(operator.add, [F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in PARITY]) <= most + 1
 
 
