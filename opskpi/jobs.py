@@ -311,12 +311,18 @@ def turnover_forecast_horizon(
 
 
 def forecast_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which forecast models each company's history supports, by usable monthly points."""
+    """Which forecast models each company's history supports, by usable monthly points.
+
+    Companies without a single usable point are listed too, with zero points.
+    """
+    names = [_history(spark, data_dir, table).select("companyId") for table in ("leadtime_history", "turnover_history")]
+    companies = names[0].unionByName(names[1]).filter(F.col("companyId").isNotNull()).distinct()
     lead = lead_time_series(spark, data_dir).groupBy("companyId").agg(F.count("*").alias("leadtime_points"))
     turn = series_ops.month_end_snap(_history(spark, data_dir, "turnover_history")).groupBy("companyId").agg(
         F.count("*").alias("turnover_points")
     )
-    both = lead.join(turn, "companyId", "full").fillna(0, subset=["leadtime_points", "turnover_points"])
+    both = companies.join(lead, "companyId", "left").join(turn, "companyId", "left").fillna(
+        0, subset=["leadtime_points", "turnover_points"])
     return both.select(
         "companyId", "leadtime_points", "turnover_points",
         (F.col("leadtime_points") >= forecast_ops.LEAD_TIME_MIN_HISTORY).alias("lead_time_model"),

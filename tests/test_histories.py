@@ -141,3 +141,16 @@ def test_history_scan_types(spark, sf_small):
     raw = sum(spark.read.parquet(f"{sf_small}/{n}.parquet").count() for n in ("leadtime_history", "turnover_history"))
     assert got.count() == raw
     assert got.filter(F.isnan("value")).count() == 0
+
+
+def test_forecast_eligibility_lists_companies_without_usable_points(spark, sf_small, work_dir):
+    """Made-up company ids: one history row each, and neither is a usable month-end value."""
+    for table, company in (("leadtime_history", 900_001), ("turnover_history", 900_002)):
+        history = spark.read.parquet(f"{sf_small}/{table}.parquet")
+        values = {"companyId": company, "snapshotDate": "2025-03-15"}
+        one = history.limit(1).select(*[
+            F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in history.schema])
+        one.write.parquet(f"{work_dir}/{table}.parquet")
+    rows = jobs.forecast_eligibility(spark, work_dir).collect()
+    assert {r.companyId for r in rows} == {900_001, 900_002}
+    assert all(r.leadtime_points == 0 and not r.lead_time_model for r in rows)
