@@ -10,13 +10,15 @@ day and a long backfill alike.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+import functools
+from calendar import monthrange
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opskpi.sources.snapshots import as_dates
+from opskpi.sources.snapshots import SNAPSHOT_TABLES, as_dates
 
 ROLES = ("T", "M0", "P1", "P2", "P3")
 HISTORY_ROLES = ("P1", "P2", "P3")
@@ -29,24 +31,22 @@ CALENDAR_SCHEMA = T.StructType([
 
 
 class MissingSnapshotError(RuntimeError):
-    """A target date has no stock snapshot, so no daily run is possible."""
+    """A snapshot that a run cannot do without has no rows."""
 
 
-def month_end_before(d: dt.date, months_back: int) -> dt.date:
-    """Last day of the `months_back`-th month before the month of `d`."""
-    first = d.replace(day=1)
-    for _ in range(months_back - 1):
-        first = (first - dt.timedelta(days=1)).replace(day=1)
-    return first - dt.timedelta(days=1)
+def month_end(d: dt.date, months: int) -> dt.date:
+    """Last day of the month that lies `months` after the month of `d` (before it when negative)."""
+    year, month = divmod(d.year * 12 + d.month - 1 + months, 12)
+    return dt.date(year, month + 1, monthrange(year, month + 1)[1])
 
 
 def role_dates(target: dt.date) -> dict[str, dt.date]:
     return {
         "T": target,
         "M0": target.replace(day=1),
-        "P1": month_end_before(target, 1),
-        "P2": month_end_before(target, 2),
-        "P3": month_end_before(target, 3),
+        "P1": month_end(target, -1),
+        "P2": month_end(target, -2),
+        "P3": month_end(target, -3),
     }
 
 
@@ -79,6 +79,30 @@ def require_stock_snapshots(item: DataFrame, targets: Iterable[dt.date]) -> None
         raise MissingSnapshotError(f"item has no rows at target date(s): {', '.join(missing)}")
 
 
+def missing_inputs(frames: Mapping[str, DataFrame], targets: Iterable[dt.date]) -> dict[dt.date, list[str]]:
+    """Per target date, the "table at date" inputs without rows that a daily run needs.
+
+    Every table must have rows at the target date and at its month start. The
+    previous month-ends may lack some: they then count as empty.
+    """
+    targets = as_dates(targets)
+    needed = snapshot_dates_for(targets, ("T", "M0"))
+    dates = [frames[n].filter(F.col("date").isin(needed)).select(F.lit(n).alias("name"), "date") for n in SNAPSHOT_TABLES]
+    present = {(r["name"], r["date"]) for r in functools.reduce(DataFrame.unionByName, dates).distinct().collect()}
+    missing = {
+        t: [f"{n} at {d.isoformat()}" for d in sorted({t, t.replace(day=1)}) for n in SNAPSHOT_TABLES if (n, d) not in present]
+        for t in targets
+    }
+    return {t: names for t, names in missing.items() if names}
+
+
+def require_inputs(frames: Mapping[str, DataFrame], targets: Iterable[dt.date]) -> None:
+    """Fail, naming tables and dates, when a daily run for one of the targets lacks an input."""
+    missing = missing_inputs(frames, targets)
+    if missing:
+        raise MissingSnapshotError("; ".join(f"{t.isoformat()} needs {', '.join(names)}" for t, names in missing.items()))
+
+
 def snapshot_selection(item: DataFrame, spark: SparkSession, targets: Iterable[str | dt.date]) -> DataFrame:
     targets = as_dates(targets)
     require_stock_snapshots(item, targets)

@@ -9,7 +9,6 @@ and a company's forecast never depends on another's data.
 
 from __future__ import annotations
 
-import calendar as _cal
 import datetime as dt
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import types as T
 
 from opskpi.functions.workers import ensure_on_workers
 from opskpi.operators import smoothing, trees
+from opskpi.operators.calendar import month_end
 from opskpi.operators.series import feature_matrix
 
 LEAD_TIME_MIN_HISTORY = 24
@@ -29,12 +29,6 @@ MIN_TREE_ROWS = 12  # complete feature rows needed before the residual trees are
 TREE_MODEL_LABEL = "XGBoost"  # label of the boosted-tree model in horizon outputs
 
 
-def month_end_after(d: dt.date, months: int) -> dt.date:
-    m0 = d.month - 1 + months
-    y, m = d.year + m0 // 12, m0 % 12 + 1
-    return dt.date(y, m, _cal.monthrange(y, m)[1])
-
-
 def round3(x: float) -> float:
     return float(np.rint(x * 1000.0) / 1000.0) + 0.0
 
@@ -76,7 +70,7 @@ def _feed_forward(dates, y, model, horizon, ets=None, floor=False):
     dates, hist = list(dates), list(y)
     out = []
     for h in range(1, horizon + 1):
-        next_date = month_end_after(dates[-1], 1)
+        next_date = month_end(dates[-1], 1)
         resid = float(model.predict(_next_features(dates, hist, next_date))[0]) if model is not None else 0.0
         base = float(ets[h - 1]) if ets is not None else 0.0
         pred = base + resid
@@ -148,7 +142,7 @@ def _smoothing_group(horizon: int):
         fc = smoothing.fit_smoothing(y).forecast(horizon)
         cid = int(pdf["companyId"].iloc[0])
         return pd.DataFrame(
-            [(cid, month_end_after(dates[-1], h), float(fc[h - 1])) for h in range(1, horizon + 1)],
+            [(cid, month_end(dates[-1], h), float(fc[h - 1])) for h in range(1, horizon + 1)],
             columns=["companyId", "snapshotDate", "ets_forecast"],
         )
     return fn

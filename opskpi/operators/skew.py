@@ -5,6 +5,9 @@ A sort-merge join sends every row of one key to one task. When a key is hot
 the whole job. `salted_join` finds the hot keys with a frequent-items sketch, then
 spreads each hot key of the big side over `buckets` sub-keys and copies the
 matching rows of the small side once per sub-key. Cold keys join as usual.
+
+`spread_join` spreads every key. It suits a small side of few rows, such as one
+per company, where copying all of them costs less than looking for hot keys.
 """
 
 from __future__ import annotations
@@ -28,6 +31,16 @@ def hot_keys(big: DataFrame, column: str, min_share: float = 0.01) -> list:
     return [v for v in (found[0] if found else []) if v is not None]
 
 
+def spread_join(big: DataFrame, small: DataFrame, keys: list[str], how: str, spread_by: list[str],
+                buckets: int = 32) -> DataFrame:
+    """`big.join(small, keys, how)` with each key's rows spread over `buckets` tasks by the hash of `spread_by`."""
+    if how not in ("inner", "left"):
+        raise ValueError("spread_join supports inner and left joins")
+    spread = big.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int"))
+    copies = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return spread.join(copies, keys + [SALT], how).drop(SALT)
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.operators.quantile import exact_quantile
+from opskpi.operators.skew import spread_join
 
 SLA_QUANTILE = 0.8
 
@@ -25,11 +26,8 @@ def thresholds(history: DataFrame) -> DataFrame:
 
 def breach_flags(tasks: DataFrame, sla: DataFrame) -> DataFrame:
     """Each task with its threshold; is_over is strict and null without a threshold."""
-    return tasks.join(
-        sla.select("target_date", "company_id", "task_type", "p80"),
-        ["target_date", "company_id", "task_type"],
-        "left",
-    ).select(
+    keys = ["target_date", "company_id", "task_type"]
+    return spread_join(tasks, sla.select(*keys, "p80"), keys, "left", spread_by=["task_id", "lead_time"]).select(
         "target_date", "task_type", "company_id", "task_id", "lead_time", "p80",
         (F.col("lead_time") > F.col("p80")).alias("is_over"),
     )

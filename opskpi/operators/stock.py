@@ -8,7 +8,7 @@ shipment is the difference of that cumulative counter between two snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.operators.skew import hot_keys, salted_join
@@ -53,18 +53,17 @@ def line_quantities(logistics_item: DataFrame, ownership: DataFrame, hot_items:
     )
 
 
-def line_shipped_quantity(lines_t: DataFrame, lines_m0: DataFrame) -> DataFrame:
+def line_shipped_quantity(lines: DataFrame) -> DataFrame:
     """Shipped since the month start per line at T: max(0, quantity at T - quantity at M0).
 
-    Both inputs carry target_date, company_id, logistics_item_id, quantity.
+    `lines` carries target_date, role (T or M0), company_id, logistics_item_id and quantity.
     """
-    m0 = lines_m0.select(
-        "target_date", "company_id", "logistics_item_id", F.col("quantity").alias("quantity_m0")
-    )
+    def at(role: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col("quantity")))
+
     return (
-        lines_t.withColumnRenamed("quantity", "quantity_t")
-        .join(m0, ["target_date", "company_id", "logistics_item_id"], "left")
-        .withColumn("quantity_m0", F.coalesce("quantity_m0", F.lit(0.0)))
+        lines.groupBy("target_date", "company_id", "logistics_item_id")
+        .agg(at("T").alias("quantity_t"), F.coalesce(at("M0"), F.lit(0.0)).alias("quantity_m0"))
+        .filter(F.col("quantity_t").isNotNull())
         .withColumn("shipped", F.greatest(F.col("quantity_t") - F.col("quantity_m0"), F.lit(0.0)))
-        .select("target_date", "company_id", "logistics_item_id", "quantity_t", "quantity_m0", "shipped")
     )

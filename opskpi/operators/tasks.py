@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.functions import exprs as X
+from opskpi.operators.skew import SALT
 from opskpi.sources.snapshots import Snapshots, project_companies
 
 # Raw column names of each task kind in the daily export dialect.
@@ -49,17 +50,15 @@ def raw_tasks(logistics: DataFrame, inventory: DataFrame, monthly_dialect: bool
 
 
 def left_lookup(df: DataFrame, dim: DataFrame, keys: list[str], nullable_key: str) -> DataFrame:
-    """Left join that routes rows with a null key around the shuffle.
+    """Left join that spreads rows with a null key over all partitions.
 
     Null keys never match, and in a sort-merge join they would all hash to one
-    partition; sending them straight to the output avoids that hot partition.
+    partition. An extra join key, the row's hash where the key is null and 0
+    elsewhere, scatters them while `df` is still read only once.
     """
-    keyed = df.filter(F.col(nullable_key).isNotNull()).join(dim, keys, "left")
-    looked_up = [f for f in dim.schema.fields if f.name not in keys]
-    unkeyed = df.filter(F.col(nullable_key).isNull()).select(
-        *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in looked_up]
-    )
-    return keyed.unionByName(unkeyed)
+    scatter = F.when(F.col(nullable_key).isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0))
+    return df.withColumn(SALT, scatter).join(
+        dim.withColumn(SALT, F.lit(0).cast("bigint")), [*keys, SALT], "left").drop(SALT)
 
 
 def _typed(raw: DataFrame, status: Column) -> DataFrame:

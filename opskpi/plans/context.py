@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,12 @@ from opskpi.operators.calendar import ROLES, calendar, role_dates, snapshot_date
 from opskpi.sources.snapshots import SNAPSHOT_TABLES, Snapshots, as_dates, read_table
 
 DEFAULT_TARGET = dt.date(2026, 1, 31)
+KST = dt.timezone(dt.timedelta(hours=9))
+
+
+def latest_target(now: dt.datetime | None = None) -> dt.date:
+    """The day a scheduled daily run reports on: yesterday by Korean time."""
+    return (now or dt.datetime.now(KST)).astimezone(KST).date() - dt.timedelta(days=1)
 
 
 @dataclass(frozen=True)
@@ -51,6 +57,11 @@ class KpiRun:
         base = Snapshots.from_frames(frames, snapshot_dates_for(ts, roles))
         return cls(spark, base, ts, calendar(spark, ts))
 
+    def only(self, targets: Iterable[dt.date]) -> "KpiRun":
+        """The same run for some of its target dates."""
+        chosen = tuple(sorted(targets))
+        return replace(self, targets=chosen, cal=calendar(self.spark, chosen))
+
     def dates(self, *roles: str) -> list[dt.date]:
         return sorted({d for t in self.targets for r, d in role_dates(t).items() if r in roles})
 

@@ -88,7 +88,15 @@ def historical_lead_times(run: KpiRun, profile: Profile = DAILY) -> DataFrame:
 
 
 def sla_thresholds(run: KpiRun, profile: Profile = DAILY) -> DataFrame:
-    return thresholds(historical_lead_times(run, profile))
+    """Thresholds of every target; they depend on its month only, so each month is computed once."""
+    first = {}
+    for target in run.targets:
+        first.setdefault(target.replace(day=1), target)
+    of_month = thresholds(historical_lead_times(run.only(first.values()), profile)).withColumnRenamed("target_date", "_first")
+    targets = run.spark.createDataFrame(
+        [(first[t.replace(day=1)], t) for t in run.targets], "_first date, target_date date")
+    return of_month.join(F.broadcast(targets), "_first").select(
+        "target_date", "company_id", "task_type", "sample_size", "p80")
 
 
 def sla_breach_flags(run: KpiRun, profile: Profile = DAILY) -> DataFrame:
@@ -238,7 +246,7 @@ def turnover_lines(run: KpiRun, profile: Profile = DAILY) -> DataFrame:
         lines = shipper_line_quantities(snap)
     else:
         lines = line_quantities(snap.logistics_item, item_ownership_turnover(snap))
-    return line_shipped_quantity(run.at(lines, "T"), run.at(lines, "M0"))
+    return line_shipped_quantity(run.at(lines, "T", "M0", keep_role=True))
 
 
 def shipper_line_quantities(snap) -> DataFrame:
@@ -267,13 +275,10 @@ def turnover_stock(run: KpiRun, profile: Profile = DAILY) -> DataFrame:
 def inventory_turnover(run: KpiRun, profile: Profile = DAILY) -> DataFrame:
     stock = turnover_stock(run, profile)
     zero = F.lit(0.0)
-    parts = (
-        run.at(stock, "M0").select("target_date", "company_id", F.col("stock").alias("m0"), zero.alias("t"), zero.alias("shipped"))
-        .unionByName(run.at(stock, "T").select("target_date", "company_id", zero.alias("m0"), F.col("stock").alias("t"), zero.alias("shipped")))
-        .unionByName(turnover_lines(run, profile).select("target_date", "company_id", zero.alias("m0"), zero.alias("t"), "shipped"))
-    )
+    parts = run.at(stock, "T", "M0").select("target_date", "company_id", "stock", zero.alias("shipped")).unionByName(
+        turnover_lines(run, profile).select("target_date", "company_id", zero.alias("stock"), "shipped"))
     agg = parts.groupBy("target_date", "company_id").agg(
-        F.sum("shipped").alias("shipped_quantity"), ((F.sum("m0") + F.sum("t")) / 2.0).alias("average_stock")
+        F.sum("shipped").alias("shipped_quantity"), (F.sum("stock") / 2.0).alias("average_stock")
     )
     ratio = X.round_half_even(F.try_divide(F.col("shipped_quantity"), F.col("average_stock")), 3)
     if not profile.zero_stock_gives_null:

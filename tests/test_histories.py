@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from opskpi import jobs
 from opskpi.operators import forecast, series, smoothing, trees
+from opskpi.operators.calendar import month_end
 
 HIST = "series string, companyId long, snapshotDate date, value double, _seq long"
 
 
 def _month_ends(start: dt.date, n: int) -> list[dt.date]:
-    return [forecast.month_end_after(start, k) for k in range(n)]
+    return [month_end(start, k) for k in range(n)]
 
 
 def _history(spark, rows):

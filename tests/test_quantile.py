@@ -8,8 +8,8 @@ import pytest
 from opskpi.operators.quantile import exact_quantile
 
 
-@pytest.mark.parametrize("small_group", [0, 50_000])
-def test_exact_quantile_matches_numpy(spark, small_group):
+@pytest.mark.parametrize("accuracy", [10, 1000])
+def test_exact_quantile_matches_numpy(spark, accuracy):
     rng = np.random.default_rng(11)
     rows = []
     rows += [("hot", float(v)) for v in rng.gamma(2.0, 15.0, 20_000)]            # one large group
@@ -19,7 +19,7 @@ def test_exact_quantile_matches_numpy(spark, small_group):
     df = spark.createDataFrame(rows, "k string, v double")
     got = {
         r.k: (r.sample_size, r.p)
-        for r in exact_quantile(df, ["k"], "v", 0.8, alias="p", accuracy=1000, small_group=small_group).collect()
+        for r in exact_quantile(df, ["k"], "v", 0.8, alias="p", accuracy=accuracy).collect()
     }
     groups: dict[str, list[float]] = {}
     for k, v in rows:
