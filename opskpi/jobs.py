@@ -348,7 +348,7 @@ def _forecasts_for_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 def daily_report(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
     """The daily report rows: fourteen metrics per company, forecasts included, absent metrics 0."""
     run = _run(spark, data_dir, targets)
-    calendar_ops.require_stock_snapshots(run.base.item, run.targets)
+    calendar_ops.require_inputs({n: run.base.table(n) for n in SNAPSHOT_TABLES}, run.targets)
     lead, turn = _forecasts_for_report(spark, data_dir)
     return report_plans.daily_report(run, lead, turn)
 
@@ -362,8 +362,11 @@ def report_sink(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def kpi_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None, targets: Targets = None,
-                 batch_size: int | None = None) -> DataFrame:
-    """The twelve daily figures for many dates, stored partitioned by date and resumable."""
+                 batch_size: int = backfill_plans.DATES_PER_COMMIT) -> DataFrame:
+    """The twelve daily figures for many dates, stored partitioned by date.
+
+    Name the same `output_dir` again after a stop to go on with the dates that are not finished.
+    """
     frames = {n: read_table(spark, data_dir, n) for n in SNAPSHOT_TABLES}
     return backfill_plans.kpi_backfill(spark, frames, output_dir or job_dir(spark, "kpi_backfill"), targets, batch_size)
 
@@ -373,12 +376,27 @@ def monthly_kpi_report(spark: SparkSession, data_dir: str, targets: Targets = No
     return report_plans.monthly_kpi_report(_run(spark, data_dir, targets))
 
 
-def profile_reconciliation(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
-    """Where the daily and monthly definitions of each KPI disagree, per company."""
-    return report_plans.profile_reconciliation(_run(spark, data_dir, targets)).select(
+def profile_reconciliation(spark: SparkSession, data_dir: str, target: str | dt.date = DEFAULT_TARGET) -> DataFrame:
+    """Where the daily and monthly definitions of each KPI disagree at one month-end, per company."""
+    return report_plans.profile_reconciliation(_run(spark, data_dir, [target])).select(
         "kpi", "company_id", "daily_value", "monthly_value", "difference")
 
 
+def stock_shortfall_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items below their safety stock per company at every snapshot date, and by how much in total."""
+    return report_plans.stock_shortfall_trend(Snapshots.read(spark, data_dir))
+
+
+def task_duration_histogram(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """How the lead times behind each company's long-running threshold spread over twelve-hour bands."""
+    return report_plans.task_duration_histogram(_run(spark, data_dir, targets))
+
+
+def overdue_projects(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Open projects past their expected end date, with their open shipments and receipts."""
+    return report_plans.overdue_projects(_run(spark, data_dir, targets))
+
+
 def monthly_forecast_report(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """Lead time and turnover forecasts for the next `horizon` months, side by side."""
     lead = lead_time_forecast_horizon(spark, data_dir, horizon).select(
@@ -399,12 +417,12 @@ def kpi_history_rebuild(spark: SparkSession, data_dir: str, history_dir: str | N
         F.col("value").isNotNull()).select("companyId", "snapshotDate", F.col("value").alias("shipmentLeadTimeAvg"))
     turn = series_ops.month_end_filter(_history(spark, data_dir, "turnover_history")).filter(
         F.col("value").isNotNull()).select("companyId", "snapshotDate", F.col("value").alias("turnOverRate"))
-    old = history_plans.upsert(lead, turn.select("companyId", "snapshotDate", "turnOverRate"))
+    history = lead.unionByName(turn, allowMissingColumns=True)
     if targets is None:
         targets = history_plans.month_ends_with_month_start(snapshot_dates_in(read_table(spark, data_dir, "item")))
     new = history_plans.computed_history(_run(spark, data_dir, targets))
     table = f"{history_dir or job_dir(spark, 'history')}/kpi_history"
-    return history_plans.rebuild(spark, old, new, table)
+    return history_plans.rebuild(spark, history, new, table)
 
 
 def snapshot_availability_check(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:

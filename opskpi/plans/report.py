@@ -10,16 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.functions import exprs as X
 from opskpi.operators.calendar import HISTORY_ROLES, ROLES, role_dates
+from opskpi.operators.ownership import item_ownership
 from opskpi.plans import kpis as K
-from opskpi.plans.context import KpiRun
-from opskpi.sources.snapshots import SNAPSHOT_TABLES, Snapshots
-
-KST = dt.timezone(dt.timedelta(hours=9))
+from opskpi.plans.context import KST, KpiRun
+from opskpi.sources.snapshots import SNAPSHOT_TABLES, Snapshots, distinct_projects
 
 # The twelve non-forecast figures of the daily report: (figure, KPI function, KPI column).
 DAILY_FIGURES = [
@@ -149,14 +148,68 @@ def profile_reconciliation(run: KpiRun) -> DataFrame:
     parts = []
     for kpi, fn, col, _ in RECONCILED:
         daily = getattr(K, fn)(run, K.DAILY).select(
-            F.lit(kpi).alias("kpi"), "company_id", F.col(col).alias("daily_value"))
+            "target_date", F.lit(kpi).alias("kpi"), "company_id", F.col(col).alias("daily_value"))
         monthly = getattr(K, fn)(run, K.MONTHLY).select(
-            F.lit(kpi).alias("kpi"), "company_id", F.col(col).alias("monthly_value"))
+            "target_date", F.lit(kpi).alias("kpi"), "company_id", F.col(col).alias("monthly_value"))
         parts += [daily, monthly]
-    merged = _combine(parts, ["kpi", "company_id"], ["daily_value", "monthly_value"], fill_zero=False)
+    merged = _combine(parts, ["target_date", "kpi", "company_id"], ["daily_value", "monthly_value"], fill_zero=False)
     return merged.withColumn("difference", F.col("daily_value") - F.col("monthly_value"))
 
 
+# ------------------------------------------------------------------- trends
+
+def stock_shortfall_trend(snap: Snapshots) -> DataFrame:
+    """Per snapshot date and company: owned items, those below their safety stock, and by how much in total.
+
+    A missing quantity or safety stock counts as 0. Surplus on one item never offsets another's shortfall.
+    """
+    owners = item_ownership(snap).filter(F.col("company_id").isNotNull()).select("date", "item_id", "company_id")
+    zero = F.lit(0.0)
+    gap = F.greatest(F.coalesce("safety_stock", zero) - F.coalesce("item_quantity", zero), zero)
+    items = snap.item.dropDuplicates(["date", "item_id"]).select("date", "item_id", gap.alias("shortfall"))
+    return items.join(owners, ["date", "item_id"], "inner").groupBy("date", "company_id").agg(
+        F.count("*").alias("total_items"), F.count_if(F.col("shortfall") > 0).alias("short_items"),
+        F.sum("shortfall").alias("total_shortfall"))
+
+
+BAND_HOURS, BANDS = 12, 20
+
+
+def task_duration_histogram(run: KpiRun) -> DataFrame:
+    """Counts of the lead times behind each long-running threshold, in bands of BAND_HOURS and one open band."""
+    keys = ["target_date", "company_id", "task_type"]
+    band = F.least(F.floor(F.col("lead_time") / BAND_HOURS), F.lit(BANDS)).cast("int").alias("band")
+    counts = K.historical_lead_times(run).filter(F.col("lead_time") > 0).groupBy(*keys, band).agg(
+        F.count("*").alias("task_count"))
+    every_band = K.sla_thresholds(run).select(*keys, "p80", F.explode(F.sequence(F.lit(0), F.lit(BANDS))).alias("band"))
+    start = F.col("band") * BAND_HOURS
+    return every_band.join(counts, [*keys, "band"], "left").select(
+        *keys, start.alias("band_start"), F.when(F.col("band") < BANDS, start + BAND_HOURS).alias("band_end"),
+        F.coalesce("task_count", F.lit(0).cast("bigint")).alias("task_count"), "p80")
+
+
+def overdue_projects(run: KpiRun) -> DataFrame:
+    """Projects with a company that are open past their expected end at T, with the tasks that remain."""
+    snap = run.snap("T")
+
+    def is_open(status: str) -> Column:
+        return ~F.coalesce(F.upper(status) == X.COMPLETED, F.lit(False))
+
+    def open_tasks(tasks: DataFrame, task_id: str, status: str, name: str) -> DataFrame:
+        return tasks.filter(is_open(status) & F.col(task_id).isNotNull() & F.col("project_id").isNotNull()).groupBy(
+            "date", "project_id").agg(F.count_distinct(task_id).alias(name))
+
+    projects = run.at(distinct_projects(snap.project), "T").withColumn(
+        "expected_end", X.parse_iso_date("project_expected_end_date")).filter(
+        F.col("company_id").isNotNull() & is_open("project_status") & (F.col("expected_end") < F.col("target_date")))
+    with_tasks = projects.join(
+        open_tasks(snap.logistics, "logistics_id", "logistics_status", "open_shipments"), ["date", "project_id"], "left").join(
+        open_tasks(snap.inventory, "inventory_id", "inventory_status", "open_receipts"), ["date", "project_id"], "left")
+    return with_tasks.fillna(0, subset=["open_shipments", "open_receipts"]).select(
+        "target_date", "project_id", "company_id", "project_status", "expected_end",
+        F.date_diff("target_date", "expected_end").alias("days_overdue"), "open_shipments", "open_receipts")
+
+
 # -------------------------------------------------------------- input checks
 
 def required_inputs(targets: Iterable[dt.date]) -> list[tuple[dt.date, str, str, dt.date]]:

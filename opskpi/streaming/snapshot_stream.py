@@ -1,14 +1,14 @@
 """Daily figures as soon as a snapshot day lands, as a restartable stream.
 
-Landing layout (one folder per table, one file set per snapshot day):
+Landing layout (one folder per table, partitioned by snapshot day):
 
-    landing/<table>/<YYYY-MM-DD>.parquet     the six snapshot tables
+    landing/<table>/date=<YYYY-MM-DD>/       Parquet files of the six snapshot tables
     landing/_arrivals/*.json                 one file {"date": "YYYY-MM-DD"} per day, written last
 
 The stream reads `_arrivals` one file per trigger, so days are handled in the
-order they arrive. For each arrived day T whose month-start snapshot has
-landed, `foreachBatch` computes the figures of T from the landed tables
-(a batch read, limited to the dates T needs) and writes them to the output
+order they arrive. For each arrived day T whose own and month-start snapshots
+have landed in every table, `foreachBatch` computes the figures of T from the landed
+tables (a batch read that opens only the days T needs) and writes them to the output
 table with dynamic partition overwrite. Progress lives in the checkpoint: a
 restart resumes after the last committed batch, and a replayed batch rewrites
 the same partition, so no date is lost or repeated.
@@ -16,34 +16,31 @@ the same partition, so no date is lost or repeated.
 
 from __future__ import annotations
 
-import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from opskpi.operators.calendar import missing_inputs
 from opskpi.plans.backfill import FIGURES_SCHEMA, read_or_empty, write_figures
 from opskpi.plans.context import KpiRun
 from opskpi.plans.report import FIGURE_COLUMNS, kpi_figures
 from opskpi.sources.snapshots import SNAPSHOT_TABLES, as_dates, table_schema
 
+log = logging.getLogger(__name__)
+
 ARRIVALS = "_arrivals"
 ARRIVAL_SCHEMA = T.StructType([T.StructField("date", T.StringType())])
 
 
 def landed_frames(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
     return {
-        name: read_or_empty(spark, f"{landing_dir}/{name}", table_schema(name), recursive=True)
+        name: read_or_empty(spark, f"{landing_dir}/{name}", table_schema(name))
         for name in SNAPSHOT_TABLES
     }
 
 
-def _landed_dates(frames: dict[str, DataFrame], dates: list[dt.date]) -> set[dt.date]:
-    rows = frames["item"].filter(F.col("date").isin(dates)).select("date").distinct().collect()
-    return {r["date"] for r in rows}
-
-
 def _handle_batch(landing_dir: str, output_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -51,8 +48,10 @@ def _handle_batch(landing_dir: str, output_dir: str):
         if not arrived:
             return
         frames = landed_frames(spark, landing_dir)
-        starts = _landed_dates(frames, [d.replace(day=1) for d in arrived])
-        ready = [d for d in arrived if d.replace(day=1) in starts]
+        missing = missing_inputs(frames, arrived)
+        for day, names in missing.items():
+            log.warning("no figures for %s, nothing landed for %s", day, ", ".join(names))
+        ready = [d for d in arrived if d not in missing]
         if ready:
             write_figures(kpi_figures(KpiRun.from_frames(spark, frames, ready)), output_dir)
     return handle
