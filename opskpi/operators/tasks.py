@@ -53,12 +53,13 @@ def left_lookup(df: DataFrame, dim: DataFrame, keys: list[str], nullable_key: st
     """Left join that spreads rows with a null key over all partitions.
 
     Null keys never match, and in a sort-merge join they would all hash to one
-    partition. An extra join key, the row's hash where the key is null and 0
-    elsewhere, scatters them while `df` is still read only once.
+    partition. An extra join key repeats the key and holds the row's hash where
+    the key is null, which scatters them while `df` is still read only once. (A
+    constant on the side of `dim` would be optimised out of the join keys.)
     """
-    scatter = F.when(F.col(nullable_key).isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0))
+    scatter = F.coalesce(nullable_key, F.xxhash64(*df.columns))
     return df.withColumn(SALT, scatter).join(
-        dim.withColumn(SALT, F.lit(0).cast("bigint")), [*keys, SALT], "left").drop(SALT)
+        dim.withColumn(SALT, F.col(nullable_key)), [*keys, SALT], "left").drop(SALT)
 
 
 def _typed(raw: DataFrame, status: Column) -> DataFrame:
