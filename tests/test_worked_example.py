@@ -10,7 +10,9 @@ from opskpi.operators.calendar import MissingSnapshotError
 from opskpi.plans import backfill
 from opskpi.plans.context import KpiRun, latest_target
 from opskpi.plans.history import rebuild
-from opskpi.plans.report import kpi_figures, monthly_kpi_report, profile_reconciliation, snapshot_quality_audit
+from opskpi.plans.report import (
+    kpi_figures, monthly_kpi_report, profile_reconciliation, snapshot_quality_audit, task_duration_histogram,
+)
 from opskpi.sources.snapshots import table_schema
 
 OCT, NOV, DEC, START, END = (dt.date(2025, 10, 31), dt.date(2025, 11, 30), dt.date(2025, 12, 31),
@@ -68,6 +70,13 @@ def test_monthly_profile_and_reconciliation(spark, frames):
     assert compared["long_term_task", 2] is None
 
 
+def test_duration_bands(spark, frames):
+    rows = task_duration_histogram(KpiRun.from_frames(spark, frames, [END])).collect()
+    assert len(rows) == 21 and {(r.company_id, r.task_type, r.p80) for r in rows} == {(1, "logistics", 40.0)}
+    assert {(r.band_start, r.band_end): r.task_count for r in rows if r.task_count} == {(0, 12): 1, (12, 24): 1, (24, 36): 1, (36, 48): 2}
+    assert [r.band_end for r in rows if r.band_start == 240] == [None]
+
+
 def test_quality_audit_counts(frames):
     found = {(r.table_name, r.date, r.issue): r.row_count for r in snapshot_quality_audit(frames).collect()}
     assert found == {("item", END, "repeated_row"): 1, ("logistics_item", END, "conflicting_line"): 1}
