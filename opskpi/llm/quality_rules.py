@@ -110,9 +110,11 @@ def estimate(counts: dict[int, int], rounds: int = 200) -> np.ndarray:
     """Posterior probability of being good for every vote pattern, by expectation-maximisation.
 
     `counts` holds the number of documents per pattern. For good and for bad
-    documents each rule has its own rate of bad votes. Weak priors keep rates
-    finite on small tables and tell the classes apart: bad votes are rare on good
-    documents. A bad vote never raises the posterior.
+    documents each rule has its own rate of bad votes. Weak priors, worth 20
+    documents a rate, keep rates finite on small tables. The only limit on the rates is
+    that a rule's rate on good documents is not above its rate on bad ones: where
+    it would be, both take their common rate and the rule says nothing. So a bad
+    vote never raises the posterior, and a rule may misfire on any share of good documents.
     """
     patterns = np.array(list(itertools.product((ABSTAIN, GOOD, BAD), repeat=len(RULES))))[:, ::-1]
     number = np.array([counts.get(i, 0) for i in range(len(patterns))], float)
@@ -130,9 +132,8 @@ def estimate(counts: dict[int, int], rounds: int = 200) -> np.ndarray:
         prior = np.array([[0.4, 19.6], [7.0, 13.0]])
         bads, others = weights @ bad + prior[:, :1], weights @ (said & ~bad) + prior[:, 1:]
         rate = bads / (bads + others)
-        rate[0] = np.minimum(rate[0], 0.03)
-        rate[1] = np.clip(rate[1], 0.15, 0.95)
-        share_good = np.clip((weights[0].sum() + 8) / (number.sum() + 10), 0.5, 0.9)
+        rate = np.where(rate[0] > rate[1], bads.sum(0) / (bads + others).sum(0), rate)
+        share_good = (weights[0].sum() + 8) / (number.sum() + 10)
     return posterior()
 
 

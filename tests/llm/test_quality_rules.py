@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
-from opskpi.llm.quality_rules import rate_documents
+import numpy as np
+
+from opskpi.llm.quality_rules import BAD, GOOD, RULES, estimate, rate_documents
 
 SCHEMA = "doc_id long, text string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,5 +50,16 @@ def test_rules_outvote_one_mistaken_rule(spark):
     assert not any(kept[i] for i, _ in shouted)
 
 
+def test_a_rule_that_misfires_on_a_third_of_clean_documents_rejects_few():
+    rng = np.random.default_rng(3)
+    clean = rng.random(20_000) < 0.8
+    misfires = np.where(np.array(list(RULES)) == "capitals", 1 / 3, 0.02)
+    bad = rng.random((len(clean), len(RULES))) < np.where(clean[:, None], misfires, 0.5)
+    votes = np.where(bad, BAD, GOOD) @ 3 ** np.arange(len(RULES))
+    kept = estimate(Counter(votes.tolist()))[votes] >= 0.5
+    assert kept[clean].mean() > 0.98
+    assert kept[~clean].mean() < 0.15
+
+
 def test_no_documents(spark):
     assert rate_documents(spark.createDataFrame([], SCHEMA)).count() == 0
