@@ -1,7 +1,8 @@
 """Packs tokenised documents into fixed-length training sequences.
 
-Hierarchical residual packing. Every scan partition tokenises its documents,
-cuts only those longer than a sequence, and packs its pieces by best fit
+Hierarchical residual packing. The scan tokenises every document, cuts only those
+longer than a sequence, and writes the token ids of each piece once. Each partition
+of that table packs its pieces by best fit
 (longest first, into the fullest sequence that still has room). Nearly full
 sequences are final. Underfull ones travel as items up a tree: each node takes
 the items of `FAN_IN` nodes below it and runs best fit again, until one node is
@@ -9,13 +10,13 @@ left. A node passes on at most `max_carried` underfull sequences, the emptiest;
 the others are final as they are, so no node's work grows with the corpus and
 no piece is ever dropped.
 
-Only piece sizes and checksums move between tasks, never token ids.
+Only piece sizes travel up the tree. The token ids are joined to their places at the end.
 """
 
 from __future__ import annotations
 
 import bisect
-import zlib
+import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -30,8 +31,9 @@ from opskpi.llm.bpe import text_encoder
 from opskpi.llm.storage import stored
 
 FAN_IN = 16
-PLACED = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
-          "node long, bin long, offset long, final boolean")
+SCAN_ROWS = 1000
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PLACED = "row long, length long, node long, bin long, offset long, final boolean"
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +76,7 @@ def merge_round(capacity: int, full_share: float, max_carried: int, last: bool)
     """The group function that packs again what came up to one parent node."""
 
     def merge(key: tuple, items: pd.DataFrame) -> pd.DataFrame:
-        items = items.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable", ignore_index=True)
+        items = items.sort_values("row", ignore_index=True)
         return place(items, key[0], capacity, full_share, max_carried, last)
 
     return merge
@@ -97,12 +99,13 @@ def pack(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per piece: document, piece, start, length, ids_crc32, sequence_id and offset.
+    """One row per piece: document, piece, start, length, ids, sequence_id and offset.
 
-    Each document is its token ids followed by `end_id`, so a null or empty text
-    is one piece of one token. Repeated rows are packed as often as they occur; a
-    null id stays null. Other columns are ignored. Sequences are gapless from
-    offset 0 and never longer than `capacity`.
+    `ids` holds the piece's tokens as little-endian unsigned 32-bit integers. The pieces of one
+    sequence_id, joined in the order of `offset`, are a training sequence: gapless from
+    offset 0 and never longer than `capacity`. Each document is its token ids followed by
+    `end_id`, so a null or empty text is one piece of one token. Repeated rows are packed as
+    often as they occur; a null id stays null. Other columns are ignored.
     """
     spark = docs.sparkSession
     ensure_on_workers(spark)
@@ -111,20 +114,25 @@ def pack(
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(ranks.value)
-        rows = []
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
-                rows += [(doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(cut(ids, capacity))]
-        if rows:
-            pieces = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            pieces = pieces.astype({"doc_id": "Int64", "piece": "int32"})
-            yield from pa.Table.from_pandas(
-                place(pieces, TaskContext.get().partitionId(), capacity, full_share, max_carried, False),
-                preserve_index=False).to_batches(max_chunksize=100_000)
-
-    placed = stored(
-        docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(scan, PLACED), "packing")
+            for low in range(0, batch.num_rows, SCAN_ROWS):
+                rows = []
+                some = batch.slice(low, SCAN_ROWS)
+                for doc, text in zip(some.column(0).to_pylist(), some.column(1)):
+                    ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
+                    rows += [(doc, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(cut(ids, capacity))]
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "piece", "start", "length", "ids"])
+
+    def pack_partition(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = [batch for batch in batches if len(batch)]
+        if pieces:
+            yield place(pd.concat(pieces, ignore_index=True), TaskContext.get().partitionId(), capacity, full_share, max_carried, False)
+
+    texts = docs.select(F.col(id_column).cast("long"), F.col(text_column))
+    pieces = stored(texts.mapInArrow(scan, PIECES).withColumn("row", F.monotonically_increasing_id()), "packing-pieces")
+    placed = stored(pieces.select("row", "length").mapInPandas(pack_partition, PLACED), "packing")
     level, done = 0, []
     while True:
         done.append(placed.filter("final").withColumn("level", F.lit(level)))
@@ -136,8 +144,8 @@ def pack(
         parent = F.floor(F.col("node") / FAN_IN).alias("parent")
         again = merge_round(capacity, full_share, max_carried, last=top < FAN_IN)
         placed = stored(rest.groupBy(parent).applyInPandas(again, PLACED), "packing")
-    every = done[0]
-    for more in done[1:]:
-        every = every.unionByName(more)
+    every = functools.reduce(DataFrame.unionByName, done)
     sequence = F.shiftleft(F.col("level").cast("long"), 59) + F.shiftleft(F.col("node"), 32) + F.col("bin")
-    return every.select("doc_id", "piece", "start", "length", "ids_crc32", sequence.alias("sequence_id"), "offset")
+    places = every.select("row", sequence.alias("sequence_id"), "offset")
+    return pieces.join(places.hint("shuffle_hash"), "row").select(
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")

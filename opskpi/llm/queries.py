@@ -39,8 +39,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences of at most 2048 tokens."""
-    return packing.pack(_table(spark, data_dir, "documents"), rank_path())
+    """Pack all documents into training sequences of at most 2048 tokens, and return a checksum of each piece's tokens."""
+    return packing.pack(_table(spark, data_dir, "documents"), rank_path()).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

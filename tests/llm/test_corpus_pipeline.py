@@ -14,3 +14,4 @@ def test_every_stage_keeps_the_columns_and_the_last_packs_what_is_left(spark, sf
     packed = corpus_pipeline.run(spark, sf_tiny)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     assert packed.groupBy("sequence_id").sum("length").filter("`sum(length)` > 2048").isEmpty()
+    assert packed.filter("octet_length(ids) = 4 * length").count() == packed.count()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -70,7 +69,7 @@ def test_packing_holds_every_token_once(spark, ranks, encoding):
         for k, p in enumerate(sorted(parts, key=lambda p: p.piece)):
             assert (p.piece, p.start) == (k, at)
             at += p.length
-            assert p.ids_crc32 == zlib.crc32(ids[p.start:at].tobytes())
+            assert bytes(p.ids) == ids[p.start:at].tobytes()
         assert at == len(ids)
         assert len(parts) == -(-len(ids) // 64)
     for parts in by_sequence.values():
