@@ -2,13 +2,12 @@
 
 Hierarchical residual packing. The scan tokenises every document, cuts only those
 longer than a sequence, and writes the token ids of each piece once. Each partition
-of that table packs its pieces by best fit
-(longest first, into the fullest sequence that still has room). Nearly full
-sequences are final. Underfull ones travel as items up a tree: each node takes
-the items of `FAN_IN` nodes below it and runs best fit again, until one node is
-left. A node passes on at most `max_carried` underfull sequences, the emptiest;
-the others are final as they are, so no node's work grows with the corpus and
-no piece is ever dropped.
+of that table packs its pieces by best fit (longest first, into the fullest
+sequence that still has room). Nearly full sequences are final. All underfull
+ones go up a tree: they are dealt at random over as many tasks as their number
+needs, so each task sees the sizes of the whole corpus, and best fit runs again.
+That ends when one task has seen all that was left, or when packing again saves no
+sequence. No task's work grows with the corpus.
 
 Only piece sizes travel up the tree. The token ids are joined to their places at the end.
 """
@@ -17,6 +16,7 @@ from __future__ import annotations
 
 import bisect
 import functools
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -31,6 +31,7 @@ from opskpi.llm.bpe import text_encoder
 from opskpi.llm.storage import stored
 
 FAN_IN = 16
+TASK_PIECES = 500_000
 SCAN_ROWS = 1000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACED = "row long, length long, node long, bin long, offset long, final boolean"
@@ -62,22 +63,17 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets, np.array(loads, "i8")
 
 
-def place(pieces: pd.DataFrame, node: int, capacity: int, full_share: float, max_carried: int, last: bool) -> pd.DataFrame:
-    """Pack one node's pieces; `final` is false for those that go up the tree."""
+def place(pieces: pd.DataFrame, node: int, capacity: int, full_share: float) -> pd.DataFrame:
+    """Pack one node's pieces; `final` is false for those in underfull sequences."""
     bins, offsets, loads = best_fit(pieces["length"].to_numpy(), capacity)
-    carried = np.zeros(len(loads), bool)
-    if not last:
-        emptiest = np.argsort(loads, kind="stable")[:max_carried]
-        carried[emptiest] = loads[emptiest] < full_share * capacity
-    return pieces.assign(node=np.int64(node), bin=bins, offset=offsets, final=~carried[bins])
+    return pieces.assign(node=np.int64(node), bin=bins, offset=offsets, final=loads[bins] >= full_share * capacity)
 
 
-def merge_round(capacity: int, full_share: float, max_carried: int, last: bool) -> Callable:
+def merge_round(capacity: int, full_share: float) -> Callable:
     """The group function that packs again what came up to one parent node."""
 
     def merge(key: tuple, items: pd.DataFrame) -> pd.DataFrame:
-        items = items.sort_values("row", ignore_index=True)
-        return place(items, key[0], capacity, full_share, max_carried, last)
+        return place(items[["row", "length"]].sort_values("row", ignore_index=True), key[0], capacity, full_share)
 
     return merge
 
@@ -105,7 +101,8 @@ def pack(
     sequence_id, joined in the order of `offset`, are a training sequence: gapless from
     offset 0 and never longer than `capacity`. Each document is its token ids followed by
     `end_id`, so a null or empty text is one piece of one token. Repeated rows are packed as
-    often as they occur; a null id stays null. Other columns are ignored.
+    often as they occur; a null id stays null. Other columns are ignored. A task that packs
+    again takes about FAN_IN * `max_carried` underfull sequences.
     """
     spark = docs.sparkSession
     ensure_on_workers(spark)
@@ -128,7 +125,7 @@ def pack(
     def pack_partition(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = [batch for batch in batches if len(batch)]
         if pieces:
-            yield place(pd.concat(pieces, ignore_index=True), TaskContext.get().partitionId(), capacity, full_share, max_carried, False)
+            yield place(pd.concat(pieces, ignore_index=True), TaskContext.get().partitionId(), capacity, full_share)
 
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column))
     pieces = stored(texts.mapInArrow(scan, PIECES).withColumn("row", F.monotonically_increasing_id()), "packing-pieces")
@@ -137,15 +134,24 @@ def pack(
     while True:
         done.append(placed.filter("final").withColumn("level", F.lit(level)))
         rest = placed.filter("not final")
-        top = rest.agg(F.max("node")).first()[0]
-        if top is None:
+        sequences, n_pieces = rest.agg(F.count_if(F.col("offset") == 0), F.count("*")).first()
+        if not sequences:
+            break
+        tasks = math.ceil(max(sequences / (FAN_IN * max_carried), n_pieces / TASK_PIECES))
+        parent = F.pmod(F.xxhash64("node", "bin", F.lit(level)), F.lit(tasks)).alias("parent")
+        again = stored(
+            rest.select("row", "length", parent).repartition(tasks, "parent").groupBy("parent").applyInPandas(
+                merge_round(capacity, full_share), PLACED), "packing")
+        if again.filter("offset = 0").count() >= sequences:
+            done.append(rest.withColumn("level", F.lit(level)))
             break
         level += 1
-        parent = F.floor(F.col("node") / FAN_IN).alias("parent")
-        again = merge_round(capacity, full_share, max_carried, last=top < FAN_IN)
-        placed = stored(rest.groupBy(parent).applyInPandas(again, PLACED), "packing")
+        if tasks == 1:
+            done.append(again.withColumn("level", F.lit(level)))
+            break
+        placed = again
     every = functools.reduce(DataFrame.unionByName, done)
-    sequence = F.shiftleft(F.col("level").cast("long"), 59) + F.shiftleft(F.col("node"), 32) + F.col("bin")
+    sequence = F.shiftleft(F.col("level").cast("long"), 54) + F.shiftleft(F.col("node"), 32) + F.col("bin")
     places = every.select("row", sequence.alias("sequence_id"), "offset")
     return pieces.join(places.hint("shuffle_hash"), "row").select(
         "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")

@@ -81,6 +81,15 @@ def test_packing_holds_every_token_once(spark, ranks, encoding):
     assert len(by_sequence) <= 1.05 * total / 64 + 1
 
 
+def test_half_empty_sequences_of_different_partitions_are_joined(spark, ranks, encoding):
+    long, short = ("the" + " the" * n for n in (39, 20))
+    assert [len(encoding.encode_ordinary(t)) for t in (long, short)] == [40, 21]
+    docs = spark.createDataFrame([(i, long if i < 1000 else short) for i in range(2000)], "doc_id long, text string")
+    packed = packing.pack(docs.repartitionByRange(2, "doc_id"), ranks, capacity=64, max_carried=4)
+    assert packed.count() == 2000
+    assert packed.select("sequence_id").distinct().count() < 1050
+
+
 def test_packing_nothing_and_repeated_rows(spark, ranks):
     docs = spark.createDataFrame([(1, "the"), (1, "the"), (None, "an")], "doc_id long, text string")
     assert packing.pack(docs.limit(0), ranks).count() == 0
