@@ -3,7 +3,8 @@
 Lines that start with `>` are quotations, nested as deep as they have marks. The
 quoted text is normalised (case, white space), cut into sentences and hashed, so
 that re-wrapped and shortened quotations still match. Each quoted sentence is
-joined to the first message that said it. The message that accounts for most of the
+joined to the first message that said it above the same quotation, which tells equal
+messages of different conversations apart, or else to the first that said it at all. The message that accounts for most of the
 quoted characters is the parent. Parents form trees, and pointer jumping finds
 every message's conversation and depth in a number of rounds that grows with the
 logarithm of the longest thread. Only DataFrame functions are used.
@@ -37,20 +38,32 @@ def _sentences(passage: Column) -> Column:
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """(message, level, passage, size): each distinct sentence by its hash and length; level 0 is the message's own text."""
+    """(message, level, below, passage, size): each distinct sentence by its hash and length.
+
+    Level 0 is the message's own text. `below` is the hash of what is quoted one level deeper.
+    """
     lines = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(ATTRIBUTION))
     levels = messages.select("message", lines.alias("lines")).select(
         "message", "lines", F.explode(F.array_distinct(F.transform("lines", quote_level))).alias("level"))
-    at_level = F.filter("lines", lambda line: quote_level(line) == F.col("level"))
-    bare = F.transform(at_level, lambda line: F.regexp_replace(line, QUOTE_MARKS, ""))
-    said = levels.select("message", "level", F.explode(F.array_distinct(_sentences(F.array_join(bare, " ")))).alias("sentence"))
-    return said.select("message", "level", F.xxhash64("sentence").alias("passage"), F.length("sentence").alias("size"))
+
+    def sentences(level: Column) -> Column:
+        at_level = F.filter("lines", lambda line: quote_level(line) == level)
+        bare = F.transform(at_level, lambda line: F.regexp_replace(line, QUOTE_MARKS, ""))
+        return F.array_distinct(_sentences(F.array_join(bare, " ")))
+
+    said = levels.select(
+        "message", "level", F.xxhash64(sentences(F.col("level") + 1)).alias("below"), F.explode(sentences(F.col("level"))).alias("sentence"))
+    return said.select("message", "level", "below", F.xxhash64("sentence").alias("passage"), F.length("sentence").alias("size"))
 
 
 def parents(found: DataFrame) -> DataFrame:
     """(message, parent): the earlier message that said most of what the lowest matched quote level repeats."""
-    first = found.filter("level = 0").groupBy("passage").agg(F.min("message").alias("original"))
-    votes = found.filter("level > 0").join(first, "passage").filter("original < message").groupBy(
+    own = found.filter("level = 0")
+    first = own.groupBy("passage").agg(F.min("message").alias("first"))
+    same = own.groupBy("passage", "below").agg(F.min("message").alias("same"))
+    quoted = found.filter("level > 0").join(first, "passage").filter("first < message").join(same, ["passage", "below"], "left")
+    original = F.when(F.col("same") < F.col("message"), F.col("same")).otherwise(F.col("first"))
+    votes = quoted.withColumn("original", original).groupBy(
         "message", "level", "original").agg(F.sum("size").alias("weight"))
     best = F.min(F.struct("level", -F.col("weight"), "original")).alias("best")
     return votes.groupBy("message").agg(best).select("message", F.col("best.original").alias("parent"))
@@ -75,7 +88,7 @@ def conversations(messages: DataFrame, id_column: str = "message_id", text_colum
     reply order. A conversation is named by its first message. Ids must be unique
     integers that grow with time. A message that quotes nothing known, a null
     or an empty text starts its own conversation; a null text stays null. When several messages
-    said the same, the first counts as the quoted one. Other columns are ignored.
+    said the same above the same quotation, the first counts as the quoted one. Other columns are ignored.
     """
     rows = messages.select(F.col(id_column).cast("long").alias("message"), F.col(text_column).alias("text"))
     links = stored(parents(stored(passages(rows), "passages")), "replies")

@@ -34,6 +34,13 @@ def test_replies_are_linked_and_lose_their_quotations(spark):
     }
 
 
+def test_equal_replies_of_different_conversations(spark):
+    made_up = [(1, "Tea?"), (2, "> Tea?\nYes, please."), (3, "Cake?"), (4, "> Cake?\nYes, please."),
+               (5, ">> Cake?\n> Yes, please.\nHere it is."), (6, "> Yes, please.\nWith milk?")]
+    found = {r.message_id: (r.conversation_id, r.parent_id) for r in conversations(spark.createDataFrame(made_up, SCHEMA)).collect()}
+    assert found == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (1, 2)}
+
+
 def test_long_thread_and_no_messages(spark):
     chain = [(0, "Number 0.")] + [(i, f"> Number {i - 1}.\nNumber {i}.") for i in range(1, 40)]
     found = conversations(spark.createDataFrame(chain, SCHEMA)).collect()
