@@ -2,8 +2,10 @@
 
 Equal vectors of one label are one class first. The classes of a label are spread
 over shards of about `shard_rows`, each shard is indexed once, and every class is
-looked up in every shard of its label. Each lookup task first audits itself: it
-widens its search beam until a sample finds what a full comparison finds. What it finds
+looked up in every shard of its label. Each shard is audited when it is indexed: the search
+beam widens until changed copies of its own vectors, barely close enough to link, find what
+a full comparison finds. So the audit has links to find even where true ones are rare. Each lookup task
+starts from that width and audits itself again on a sample of its queries. What it finds
 is checked by cosine in double precision. A task returns one link count and one
 local root per vector, not its pairs, so a dense group of n vectors costs n rows.
 """
@@ -19,13 +21,14 @@ from pyspark.sql import functions as F
 
 from opskpi.functions.workers import ensure_on_workers
 from opskpi.llm.components import connected_components
-from opskpi.llm.small_world import SmallWorld, audited_width
+from opskpi.llm.small_world import SmallWorld, audited_width, changed_copies
 from opskpi.llm.storage import stored
 
 MIN_COSINE = 0.93
 SHARD_ROWS = 4096
 GROUP = ["label", "dims"]
 FLOAT_SLACK = 1e-4
+AUDITED = 256
 
 
 def _unit(embeddings: pd.Series) -> np.ndarray:
@@ -37,8 +40,10 @@ def _index(shard: pd.DataFrame) -> pd.DataFrame:
     shard = shard.sort_values("id", ignore_index=True)
     unit = _unit(shard["embedding"])
     world = SmallWorld.build(unit)
+    some = unit[np.linspace(0, len(unit) - 1, min(len(unit), AUDITED)).astype(int)]
+    width = audited_width(world, changed_copies(some, MIN_COSINE + 1e-3), MIN_COSINE, sample=AUDITED)
     packed = io.BytesIO()
-    np.savez(packed, ids=shard["id"], copies=shard["copies"], unit=unit, order=world.order, *world.layers)
+    np.savez(packed, width=width, ids=shard["id"], copies=shard["copies"], unit=unit, order=world.order, *world.layers)
     return shard[[*GROUP, "shard"]].head(1).assign(index=packed.getvalue())
 
 
@@ -64,7 +69,7 @@ def _look_up(queries: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
     unit, ids = saved["unit"], saved["ids"]
     world = SmallWorld(unit[saved["order"]].astype("f4"), saved["order"], layers)
     asked, asked_ids = _unit(queries["embedding"]), queries["id"].to_numpy()
-    width = audited_width(world, asked.astype("f4"), MIN_COSINE)
+    width = audited_width(world, asked.astype("f4"), MIN_COSINE, int(saved["width"]))
     q, row = world.within(asked.astype("f4"), MIN_COSINE - FLOAT_SLACK, width)
     cosine = np.concatenate([np.einsum("nd,nd->n", asked[q[i:i + 65536]], unit[row[i:i + 65536]])
                              for i in range(0, max(len(q), 1), 65536)])

@@ -150,6 +150,15 @@ class SmallWorld:
         return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
 
+def changed_copies(vectors: np.ndarray, cosine: float, seed: int = 0) -> np.ndarray:
+    """For each unit vector, another at the given cosine to it, in a random direction."""
+    aside = np.random.default_rng(seed).normal(size=vectors.shape)
+    aside -= np.einsum("nd,nd->n", aside, vectors)[:, None] * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    copies = cosine * vectors + np.sqrt(1 - cosine**2) * aside
+    return (copies / np.linalg.norm(copies, axis=1, keepdims=True)).astype("f4")
+
+
 def audited_width(world: SmallWorld, queries: np.ndarray, least: float, width: int = 32, sample: int = 128,
                   recall: float = 1.0) -> int:
     """The beam width at which a sample of queries finds `recall` of what a full comparison finds."""

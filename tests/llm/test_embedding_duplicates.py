@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from opskpi.llm.embedding_duplicates import MIN_COSINE, near_duplicate_vectors
+from opskpi.llm.small_world import SmallWorld, audited_width, changed_copies
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -37,5 +38,24 @@ def test_equals_all_pairs_over_several_shards(spark):
     assert all(r.n_links == 0 and r.component_id == i and r.kept for i, r in found.items() if i >= 500)
 
 
+def test_recall_over_several_large_shards(spark):
+    x = np.random.default_rng(2).normal(size=(2400, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x = np.concatenate([x, changed_copies(x, MIN_COSINE + 1e-3)]).astype("f4")
+    unit = x.astype("f8") / np.linalg.norm(x.astype("f8"), axis=1, keepdims=True)
+    expected = (unit @ unit.T >= MIN_COSINE).sum() - len(x)
+    rows = [(i, v, 1) for i, v in enumerate(x.tolist())]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), shard_rows=1200).agg({"n_links": "sum"}).first()[0]
+    assert 0.99 * expected <= found <= expected
+
+
+def test_changed_copies_show_a_poor_graph_that_queries_without_partners_do_not():
+    x, far = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in np.random.default_rng(4).normal(size=(2, 1500, 32)))
+    world = SmallWorld.build(x)
+    world.layers[-1][:, 3:] = -1
+    assert audited_width(world, far.astype("f4"), MIN_COSINE) == 32
+    assert audited_width(world, changed_copies(x, MIN_COSINE + 1e-3), MIN_COSINE) > 32
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
