@@ -11,11 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opskpi.llm import bpe, embedding_duplicates, line_dedup, near_duplicates, packing, quality_classifier, quality_rules, toxicity, warc
+from opskpi.llm import (
+    bpe, embedding_duplicates, line_dedup, near_duplicates, packing, quality_classifier, quality_rules, spelling, toxicity,
+    url_filter, warc, whitening,
+)
 from opskpi.llm.training_rows import bucket
 from opskpi.sources.workdir import job_dir
 
 RANKS = "byte_bpe_50k.tiktoken"
+#: English pages of example.com only from its www host; no Spanish or French pages of .net hosts.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +104,18 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group vectors of one label whose cosine is at least 0.93."""
     return embedding_duplicates.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened coordinates of every embedding."""
+    return whitening.whitened_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the url of every page by the longest entry that covers it."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """The words of all documents with the frequent spelling each is a variant of."""
+    return spelling.spelling_variants(spelling.count_words(docs))
