@@ -24,6 +24,7 @@ from opskpi.operators import smoothing as smoothing_ops
 from opskpi.operators import stock as stock_ops
 from opskpi.operators import tasks as tasks_ops
 from opskpi.operators.calendar import snapshot_dates_in
+from opskpi.plans import archive as archive_plans
 from opskpi.plans import backfill as backfill_plans
 from opskpi.plans import history as history_plans
 from opskpi.plans import kpis as K
@@ -441,6 +442,16 @@ def snapshot_quality_audit(spark: SparkSession, data_dir: str, output_dir: str |
     return spark.read.schema(QUALITY_SCHEMA).parquet(out).select("table_name", "date", "issue", "row_count")
 
 
+def snapshot_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None, dates: Targets = None) -> DataFrame:
+    """Add snapshots to the archive and return all of it: each record once per run of dates on which it stayed unchanged.
+
+    Name the same `archive_dir` every day to add the newest snapshots only.
+    """
+    out = archive_dir or job_dir(spark, "archive")
+    archive_plans.add_snapshots(spark, {n: read_table(spark, data_dir, n) for n in SNAPSHOT_TABLES}, out, dates)
+    return archive_plans.read_archive(spark, out)
+
+
 def snapshot_stream_report(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
     """Run the snapshot stream over a landing folder until every landed day is handled; return its table."""
     query = stream_ops.start(spark, landing_dir, output_dir, checkpoint_dir, available_now=True)
