@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opskpi.functions import exprs as X
+from opskpi.operators import backtest as backtest_ops
 from opskpi.operators import calendar as calendar_ops
 from opskpi.operators import forecast as forecast_ops
 from opskpi.operators import ownership as ownership_ops
@@ -333,6 +334,18 @@ def forecast_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, last: int = 3) -> DataFrame:
+    """Each company's `last` known months of lead time and turnover beside what the forecasts said a month earlier."""
+    turnover = series_ops.month_end_snap(_history(spark, data_dir, "turnover_history"))
+    tests = {
+        "shipmentLeadTimeAvg": backtest_ops.backtest(
+            lead_time_series(spark, data_dir), forecast_ops.next_lead_time, forecast_ops.LEAD_TIME_MIN_HISTORY, last),
+        "turnOverRate": backtest_ops.backtest(turnover, forecast_ops.next_turnover, forecast_ops.TURNOVER_MIN_HISTORY, last),
+    }
+    lead, turn = (df.select(F.lit(series).alias("series"), "*") for series, df in tests.items())
+    return lead.unionByName(turn)
+
+
 def validated_scan(
     spark: SparkSession, data_dir: str, table: str = "project", required: list[str] | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ and a company's forecast never depends on another's data.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 import numpy as np
 import pandas as pd
@@ -22,10 +23,13 @@ from opskpi.operators import smoothing, trees
 from opskpi.operators.calendar import month_end
 from opskpi.operators.series import feature_matrix
 
+log = logging.getLogger(__name__)
+
 LEAD_TIME_MIN_HISTORY = 24
 TURNOVER_MIN_HISTORY = 12
 TURNOVER_HORIZON_MIN_HISTORY = 24
 MIN_TREE_ROWS = 12  # complete feature rows needed before the residual trees are fitted
+FIT_ERRORS = (ValueError, FloatingPointError, np.linalg.LinAlgError)
 TREE_MODEL_LABEL = "XGBoost"  # label of the boosted-tree model in horizon outputs
 
 
@@ -33,24 +37,27 @@ def round3(x: float) -> float:
     return float(np.rint(x * 1000.0) / 1000.0) + 0.0
 
 
-def gate(series: DataFrame, min_history: int) -> DataFrame:
-    """Companies with at least `min_history` rows, spread over every core by company.
+def spread_groups(series: DataFrame, *keys: str) -> DataFrame:
+    """`series` dealt over every core by `keys`, so that groups are trained in parallel.
 
     The histories are small, so adaptive execution would merge their shuffle
-    into one partition and train every company's model in one task. An explicit
+    into one partition and train every model in one task. An explicit
     hash repartition to the cluster's default parallelism is kept as it is, and
-    the window count and the per-company `applyInPandas` reuse it without
+    windows and `applyInPandas` over the same keys reuse it without
     another shuffle.
     """
     spark = series.sparkSession
     ensure_on_workers(spark)
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    return series.repartition(max(1, spark.sparkContext.defaultParallelism), *keys)
+
+
+def gate(series: DataFrame, min_history: int) -> DataFrame:
+    """Companies with at least `min_history` rows, spread over every core by company."""
     n = F.count("*").over(Window.partitionBy("companyId"))
-    spread = series.repartition(parts, "companyId")
-    return spread.withColumn("_n", n).filter(F.col("_n") >= min_history).drop("_n")
+    return spread_groups(series, "companyId").withColumn("_n", n).filter(F.col("_n") >= min_history).drop("_n")
 
 
-def _sorted(pdf: pd.DataFrame) -> tuple[list[dt.date], np.ndarray]:
+def sorted_series(pdf: pd.DataFrame) -> tuple[list[dt.date], np.ndarray]:
     pdf = pdf.sort_values("snapshotDate", kind="stable")
     dates = [d if isinstance(d, dt.date) else pd.Timestamp(d).date() for d in pdf["snapshotDate"]]
     return dates, pdf["value"].to_numpy(dtype=float)
@@ -92,13 +99,22 @@ LEAD_TIME_SCHEMA = T.StructType([
 ])
 
 
+def _boosted(dates, y, horizon):
+    X = feature_matrix(np.array([d.month for d in dates], dtype=float), y)
+    keep = _training_rows(X)
+    model = trees.fit(X[keep], y[keep], trees.LEAD_TIME_TREES)
+    return _feed_forward(dates, y, model, horizon)
+
+
+def next_lead_time(dates: list[dt.date], y: np.ndarray) -> float:
+    """The lead time forecast for the month after a company's series."""
+    return round3(_boosted(dates, y, 1)[0][-1])
+
+
 def _lead_time_group(horizon: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        dates, y = _sorted(pdf)
-        X = feature_matrix(np.array([d.month for d in dates], dtype=float), y)
-        keep = _training_rows(X)
-        model = trees.fit(X[keep], y[keep], trees.LEAD_TIME_TREES)
-        rows = _feed_forward(dates, y, model, horizon)
+        dates, y = sorted_series(pdf)
+        rows = _boosted(dates, y, horizon)
         cid = int(pdf["companyId"].iloc[0])
         return pd.DataFrame(
             [(cid, d, round3(p), TREE_MODEL_LABEL) for d, _, _, p in rows],
@@ -138,7 +154,7 @@ SMOOTHING_SCHEMA = T.StructType([
 
 def _smoothing_group(horizon: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        dates, y = _sorted(pdf)
+        dates, y = sorted_series(pdf)
         fc = smoothing.fit_smoothing(y).forecast(horizon)
         cid = int(pdf["companyId"].iloc[0])
         return pd.DataFrame(
@@ -171,6 +187,8 @@ def _hybrid(dates, y, horizon):
     fit = smoothing.fit_smoothing(y)
     ets = fit.forecast(horizon)
     resid = y - fit.fitted
+    if not np.isfinite([*ets, np.square(resid).sum()]).all():
+        raise FloatingPointError("the values of the series are too large to be smoothed")
     X = feature_matrix(np.array([d.month for d in dates], dtype=float), y)
     keep = _training_rows(X)
     use_trees = int(keep.sum()) >= MIN_TREE_ROWS
@@ -178,13 +196,19 @@ def _hybrid(dates, y, horizon):
     return _feed_forward(dates, y, model, horizon, ets=ets, floor=True), use_trees
 
 
+def next_turnover(dates: list[dt.date], y: np.ndarray) -> float:
+    """The turnover forecast for the month after a company's series."""
+    return round3(_hybrid(dates, y, 1)[0][0][-1])
+
+
 def _hybrid_group(horizon: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         cid = int(pdf["companyId"].iloc[0])
-        dates, y = _sorted(pdf)
+        dates, y = sorted_series(pdf)
         try:
             rows, used = _hybrid(dates, y, horizon)
-        except (ValueError, FloatingPointError, np.linalg.LinAlgError):
+        except FIT_ERRORS:
+            log.warning("no turnover forecast for company %s", cid, exc_info=True)
             return pd.DataFrame(columns=[f.name for f in HYBRID_SCHEMA.fields])
         return pd.DataFrame(
             [(cid, d, round3(e), round3(r), round3(p), used) for d, e, r, p in rows],
