@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from opskpi.functions import exprs as X
 from opskpi.operators import backtest as backtest_ops
 from opskpi.operators import calendar as calendar_ops
+from opskpi.operators import durations as duration_ops
 from opskpi.operators import forecast as forecast_ops
 from opskpi.operators import ownership as ownership_ops
 from opskpi.operators import series as series_ops
@@ -29,12 +31,15 @@ from opskpi.plans import archive as archive_plans
 from opskpi.plans import backfill as backfill_plans
 from opskpi.plans import history as history_plans
 from opskpi.plans import kpis as K
+from opskpi.plans import nightly as nightly_plans
 from opskpi.plans import report as report_plans
-from opskpi.plans.context import DEFAULT_TARGET, KpiRun
+from opskpi.plans import restatement as restatement_plans
+from opskpi.plans.context import DEFAULT_TARGET, KST, KpiRun
 from opskpi.sources import scans as scan_ops
 from opskpi.sources import sinks
 from opskpi.sources.workdir import job_dir
 from opskpi.streaming import snapshot_stream as stream_ops
+from opskpi.streaming import status_changes as status_stream
 from opskpi.sources.snapshots import (
     REQUIRED_COLUMNS, SNAPSHOT_TABLES, Snapshots, as_dates, read_table, table_path,
 )
@@ -54,6 +59,8 @@ QUALITY_SCHEMA = T.StructType([
 ])
 
 Targets = Iterable[str | dt.date] | None
+#: The night on which DEFAULT_TARGET is reported.
+DEFAULT_RUN = dt.datetime(2026, 1, 31, 18, tzinfo=dt.timezone.utc)
 
 
 def _run(spark: SparkSession, data_dir: str, targets: Targets) -> KpiRun:
@@ -375,6 +382,23 @@ def report_sink(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return payloads
 
 
+def nightly_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: dt.datetime = DEFAULT_RUN) -> DataFrame:
+    """The whole nightly cycle: report on yesterday by Korean time, write the report files, load them into the results table.
+
+    A scheduled run passes its clock as `now` (`datetime.now(timezone.utc)`) and the same `output_dir` every night.
+    Fails when an input of the target date is missing. Companies whose turnover model fails are logged and reported without it.
+    """
+    target = nightly_plans.target_of(now)
+    out = output_dir or job_dir(spark, "nightly")
+    run = _run(spark, data_dir, [target])
+    calendar_ops.require_inputs({n: run.base.table(n) for n in SNAPSHOT_TABLES}, run.targets)
+    turnover = series_ops.month_end_snap(_history(spark, data_dir, "turnover_history"))
+    forecast = nightly_plans.turnover_with_failures_logged(turnover)
+    report = report_plans.daily_report(run, lead_time_forecast(spark, data_dir), forecast, now.astimezone(KST))
+    sinks.write_report_files(sinks.report_payloads(report), out)
+    return nightly_plans.load_results(spark, out, target)
+
+
 def kpi_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None, targets: Targets = None,
                  batch_size: int = backfill_plans.DATES_PER_COMMIT) -> DataFrame:
     """The twelve daily figures for many dates, stored partitioned by date.
@@ -411,6 +435,31 @@ def overdue_projects(spark: SparkSession, data_dir: str, targets: Targets = None
     return report_plans.overdue_projects(_run(spark, data_dir, targets))
 
 
+def _tasks_until(run: KpiRun) -> DataFrame:
+    return duration_ops.finished_and_open(run.at(tasks_ops.task_normalize(run.snap("T")), "T"))
+
+
+def task_survival(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """How long tasks last per company and kind, with those still open counted for as long as they have been open."""
+    return duration_ops.survival(_tasks_until(_run(spark, data_dir, targets))).drop("lasted")
+
+
+def late_task_risk(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """Open tasks with the chance that they run past their company's long-running threshold."""
+    run = _run(spark, data_dir, targets)
+    return duration_ops.late_risk(_tasks_until(run), K.sla_thresholds(run))
+
+
+def open_task_load(spark: SparkSession, data_dir: str, target: str | dt.date = DEFAULT_TARGET) -> DataFrame:
+    """How many tasks each company had open, day by day up to `target`."""
+    return duration_ops.open_load(_tasks_until(_run(spark, data_dir, [target]))).drop("target_date")
+
+
+def closed_month_restatement(spark: SparkSession, data_dir: str, latest: str | dt.date = DEFAULT_TARGET) -> DataFrame:
+    """How each closed month's completed tasks changed between its own snapshot and the latest one."""
+    return restatement_plans.closed_month_restatement(Snapshots.read(spark, data_dir), as_dates([latest])[0])
+
+
 def monthly_forecast_report(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """Lead time and turnover forecasts for the next `horizon` months, side by side."""
     lead = lead_time_forecast_horizon(spark, data_dir, horizon).select(
@@ -451,8 +500,12 @@ def snapshot_quality_audit(spark: SparkSession, data_dir: str, output_dir: str |
     raw = {n: read_table(spark, data_dir, n).select(*REQUIRED_COLUMNS[n]) for n in SNAPSHOT_TABLES}
     out = f"{output_dir or job_dir(spark, 'quality')}/quality_audit"
     audit = report_plans.snapshot_quality_audit(raw)
+    # A row without an issue per date makes the write replace the counts of dates that have none left.
+    dates = reduce(DataFrame.union, [df.select("date") for df in raw.values()]).distinct()
+    audit = audit.unionByName(dates, allowMissingColumns=True)
     audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(out)
-    return spark.read.schema(QUALITY_SCHEMA).parquet(out).select("table_name", "date", "issue", "row_count")
+    return spark.read.schema(QUALITY_SCHEMA).parquet(out).filter(
+        F.col("issue").isNotNull()).select("table_name", "date", "issue", "row_count")
 
 
 def snapshot_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None, dates: Targets = None) -> DataFrame:
@@ -470,3 +523,9 @@ def snapshot_stream_report(spark: SparkSession, landing_dir: str, output_dir: st
     query = stream_ops.start(spark, landing_dir, output_dir, checkpoint_dir, available_now=True)
     query.awaitTermination()
     return stream_ops.read_output(spark, output_dir)
+
+
+def task_status_changes(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Run the status stream over a landing folder until every landed day is handled; return all changes so far."""
+    status_stream.start(spark, landing_dir, output_dir, checkpoint_dir).awaitTermination()
+    return status_stream.read_changes(spark, output_dir)

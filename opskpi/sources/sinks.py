@@ -8,6 +8,7 @@ that date's files.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 import uuid
 
@@ -17,6 +18,11 @@ from pyspark.sql import functions as F
 REPORT_PATH = "daily-report/company-%d/report_%s.json"
 
 
+def report_paths(date: dt.date) -> str:
+    """The pattern that every company's report file of `date` matches."""
+    return REPORT_PATH.replace("%d", "*") % date.isoformat()
+
+
 def report_payloads(report: DataFrame) -> DataFrame:
     """(companyId, path, payload) for daily report rows; the payload is the exact file content."""
     return report.select(
