@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 
 from opskpi.functions import exprs as X
 from opskpi.operators import backtest as backtest_ops
+from opskpi.operators import baskets as basket_ops
 from opskpi.operators import calendar as calendar_ops
 from opskpi.operators import durations as duration_ops
 from opskpi.operators import forecast as forecast_ops
+from opskpi.operators import levels as level_ops
 from opskpi.operators import ownership as ownership_ops
 from opskpi.operators import series as series_ops
 from opskpi.operators import smoothing as smoothing_ops
@@ -34,6 +36,8 @@ from opskpi.plans import kpis as K
 from opskpi.plans import nightly as nightly_plans
 from opskpi.plans import report as report_plans
 from opskpi.plans import restatement as restatement_plans
+from opskpi.plans import threshold_windows as window_plans
+from opskpi.plans import volume as volume_plans
 from opskpi.plans.context import DEFAULT_TARGET, KST, KpiRun
 from opskpi.sources import scans as scan_ops
 from opskpi.sources import sinks
@@ -194,6 +198,13 @@ def safety_stock_item_flags(spark: SparkSession, data_dir: str, targets: Targets
     return K.safety_stock_items(_run(spark, data_dir, targets))
 
 
+def stock_cover_days(spark: SparkSession, data_dir: str, targets: Targets = None) -> DataFrame:
+    """How many days each owned item's stock lasts before it falls to the safety stock. Fails when an input has no rows."""
+    run = _run(spark, data_dir, targets)
+    calendar_ops.require_inputs({n: run.base.table(n) for n in SNAPSHOT_TABLES}, run.targets, month_start=["logistics_item"])
+    return K.stock_cover_days(run)
+
+
 def active_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies with projects on each snapshot date, which the task report always lists."""
     return K.active_companies(read_table(spark, data_dir, "project"))
@@ -460,6 +471,35 @@ def closed_month_restatement(spark: SparkSession, data_dir: str, latest: str | d
     return restatement_plans.closed_month_restatement(Snapshots.read(spark, data_dir), as_dates([latest])[0])
 
 
+def sla_threshold_windows(spark: SparkSession, data_dir: str, summary_dir: str | None = None, month_ends: Targets = None) -> DataFrame:
+    """The long-running threshold over every range of months, from stored summaries.
+
+    Name the same `summary_dir` every month to add only the newest month-end.
+    """
+    out = summary_dir or job_dir(spark, "thresholds")
+    window_plans.add_months(spark, {n: read_table(spark, data_dir, n) for n in SNAPSHOT_TABLES}, out, month_ends)
+    return window_plans.threshold_windows(spark, out)
+
+
+def items_shipped_together(spark: SparkSession, data_dir: str, target: str | dt.date = DEFAULT_TARGET) -> DataFrame:
+    """Sets of items that are often on the same outbound task, to be stored and picked together."""
+    return basket_ops.shipped_together(Snapshots.read(spark, data_dir, [target]).logistics_item)
+
+
+def kpi_history_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of months between which a company's lead time or turnover moved to a new level."""
+    turnover = series_ops.month_end_snap(_history(spark, data_dir, "turnover_history"))
+    series = {"shipmentLeadTimeAvg": lead_time_series(spark, data_dir), "turnOverRate": turnover}
+    lead, turn = (level_ops.levels(df).select(F.lit(name).alias("series"), "*") for name, df in series.items())
+    return lead.unionByName(turn)
+
+
+def task_volume_forecast(spark: SparkSession, data_dir: str, target: str | dt.date = DEFAULT_TARGET, horizon: int = 3) -> DataFrame:
+    """Tasks that will start in each of the next `horizon` months, per company and kind, with totals that add up."""
+    day = as_dates([target])[0]
+    return volume_plans.volume_forecast(tasks_ops.task_normalize(Snapshots.read(spark, data_dir, [day])), day, horizon)
+
+
 def monthly_forecast_report(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """Lead time and turnover forecasts for the next `horizon` months, side by side."""
     lead = lead_time_forecast_horizon(spark, data_dir, horizon).select(

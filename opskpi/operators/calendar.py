@@ -79,26 +79,28 @@ def require_stock_snapshots(item: DataFrame, targets: Iterable[dt.date]) -> None
         raise MissingSnapshotError(f"item has no rows at target date(s): {', '.join(missing)}")
 
 
-def missing_inputs(frames: Mapping[str, DataFrame], targets: Iterable[dt.date]) -> dict[dt.date, list[str]]:
-    """Per target date, the "table at date" inputs without rows that a daily run needs.
+def missing_inputs(frames: Mapping[str, DataFrame], targets: Iterable[dt.date],
+                   month_start: Iterable[str] = SNAPSHOT_TABLES) -> dict[dt.date, list[str]]:
+    """Per target date, the "table at date" inputs without rows that a run needs.
 
-    Every table must have rows at the target date and at its month start. The
+    Every table must have rows at the target date, and those named in `month_start` at its month start. The
     previous month-ends may lack some: they then count as empty.
     """
-    targets = as_dates(targets)
+    targets, month_start = as_dates(targets), set(month_start)
     needed = snapshot_dates_for(targets, ("T", "M0"))
     dates = [frames[n].filter(F.col("date").isin(needed)).select(F.lit(n).alias("name"), "date") for n in SNAPSHOT_TABLES]
     present = {(r["name"], r["date"]) for r in functools.reduce(DataFrame.unionByName, dates).distinct().collect()}
     missing = {
-        t: [f"{n} at {d.isoformat()}" for d in sorted({t, t.replace(day=1)}) for n in SNAPSHOT_TABLES if (n, d) not in present]
+        t: [f"{n} at {d.isoformat()}" for d in sorted({t, t.replace(day=1)}) for n in SNAPSHOT_TABLES
+            if (d == t or n in month_start) and (n, d) not in present]
         for t in targets
     }
     return {t: names for t, names in missing.items() if names}
 
 
-def require_inputs(frames: Mapping[str, DataFrame], targets: Iterable[dt.date]) -> None:
-    """Fail, naming tables and dates, when a daily run for one of the targets lacks an input."""
-    missing = missing_inputs(frames, targets)
+def require_inputs(frames: Mapping[str, DataFrame], targets: Iterable[dt.date], month_start: Iterable[str] = SNAPSHOT_TABLES) -> None:
+    """Fail, naming tables and dates, when a run for one of the targets lacks an input."""
+    missing = missing_inputs(frames, targets, month_start)
     if missing:
         raise MissingSnapshotError("; ".join(f"{t.isoformat()} needs {', '.join(names)}" for t, names in missing.items()))
 

@@ -61,11 +61,11 @@ def _initial_state(y: np.ndarray, seasonal: bool):
     return y[0], trend, np.zeros(SEASON)
 
 
-def fit_smoothing(y: np.ndarray) -> SmoothingFit:
-    """Fit the damped-trend model to y (seasonal from 24 points)."""
+def fit_smoothing(y: np.ndarray, seasonal: bool = True) -> SmoothingFit:
+    """Fit the damped-trend model to y, with yearly seasons from 24 points unless `seasonal` is false."""
     y = np.asarray(y, dtype=float)
     n = len(y)
-    seasonal = n >= SEASONAL_MIN_POINTS
+    seasonal = seasonal and n >= SEASONAL_MIN_POINTS
     gammas = _GAMMAS if seasonal else (0.0,)
     grid = np.array(list(itertools.product(_ALPHAS, _BETAS, _PHIS, gammas)))
     alpha, beta, phi, gamma = grid.T

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.functions import exprs as X
@@ -69,6 +69,31 @@ def safety_stock_rate(run: KpiRun, profile: Profile = DAILY) -> DataFrame:
     )
 
 
+def stock_cover_days(run: KpiRun) -> DataFrame:
+    """Days until each owned item falls to its safety stock at the pace shipped since the month start.
+
+    A line ships what its largest quantity at T exceeds that at the month start; missing values count as 0.
+    """
+    quantity = F.coalesce("logistics_processed_quantity", F.lit(0.0))
+
+    def largest(role: str) -> Column:
+        return F.max(F.when(F.col("role") == role, quantity))
+
+    lines = run.at(run.snap("T", "M0").logistics_item, "T", "M0", keep_role=True).groupBy(
+        "target_date", "item_id", "logistics_item_id").agg(largest("T").alias("now"), largest("M0").alias("before"))
+    shipped = lines.filter(F.col("now").isNotNull()).groupBy("target_date", "item_id").agg(
+        F.sum(F.greatest(F.col("now") - F.coalesce("before", F.lit(0.0)), F.lit(0.0))).alias("shipped_quantity"))
+    zero = F.lit(0.0)
+    items = safety_stock_items(run).select(
+        "target_date", "item_id", "company_id", F.coalesce("item_quantity", zero).alias("item_quantity"),
+        F.coalesce("safety_stock", zero).alias("safety_stock"))
+    days = F.date_diff("target_date", X.month_start("target_date"))
+    spare = F.greatest(F.col("item_quantity") - F.col("safety_stock"), zero)
+    return items.join(shipped, ["target_date", "item_id"], "left").withColumn(
+        "shipped_quantity", F.coalesce("shipped_quantity", zero)).withColumn(
+        "daily_use", F.try_divide(F.col("shipped_quantity"), days)).withColumn("days_left", F.try_divide(spare, F.col("daily_use")))
+
+
 # ------------------------------------------------------------ task lead times
 
 def lead_times(run: KpiRun, profile: Profile, roles: tuple[str, ...], task_types=("logistics", "inventory")) -> DataFrame:
