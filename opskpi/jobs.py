@@ -36,6 +36,7 @@ from opskpi.plans import kpis as K
 from opskpi.plans import nightly as nightly_plans
 from opskpi.plans import report as report_plans
 from opskpi.plans import restatement as restatement_plans
+from opskpi.plans import tenants as tenant_plans
 from opskpi.plans import threshold_windows as window_plans
 from opskpi.plans import volume as volume_plans
 from opskpi.plans.context import DEFAULT_TARGET, KST, KpiRun
@@ -558,6 +559,15 @@ def snapshot_archive(spark: SparkSession, data_dir: str, archive_dir: str | None
     return archive_plans.read_archive(spark, out)
 
 
+def tenant_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every company's records of all tables to a folder of their own; return each row with its company."""
+    frames = {n: read_table(spark, data_dir, n).select(*REQUIRED_COLUMNS[n]) for n in SNAPSHOT_TABLES}
+    histories = tenant_plans.read_histories(spark, {n: table_path(data_dir, n) for n in tenant_plans.HISTORY_SCHEMAS})
+    rows = tenant_plans.write_split(tenant_plans.tenant_rows(frames, histories), output_dir or job_dir(spark, "tenants"))
+    snapshot_columns = [c for c in archive_plans.ARCHIVE_COLUMNS if c in rows.columns and c != "table_name"]
+    return rows.select("table_name", "tenant_id", "date", *snapshot_columns, "companyId", "snapshotDate", "shipmentLeadTimeAvg", "turnOverRate")
+
+
 def snapshot_stream_report(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
     """Run the snapshot stream over a landing folder until every landed day is handled; return its table."""
     query = stream_ops.start(spark, landing_dir, output_dir, checkpoint_dir, available_now=True)
