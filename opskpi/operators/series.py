@@ -32,7 +32,7 @@ FEATURES = ["moy", "moy_sin", "moy_cos"] + [f"lag_{k}" for k in LAGS] + [f"roll_
 
 
 def read_history(spark: SparkSession, path: str, series: str) -> DataFrame | None:
-    """Raw history rows with a file-order sequence; None (with a warning) when the file is missing."""
+    """Raw history rows with their place in the files (by file name, then row); None (with a warning) when the file is missing."""
     try:
         df = spark.read.parquet(path)
         df.schema  # resolves the path now
@@ -46,7 +46,7 @@ def read_history(spark: SparkSession, path: str, series: str) -> DataFrame | Non
         F.col("companyId").cast("bigint").alias("companyId"),
         parse_date_dropping_time(F.col("snapshotDate").cast("string")).alias("snapshotDate"),
         nan_to_null(F.col(series).cast("double")).alias("value"),
-        F.monotonically_increasing_id().alias("_seq"),
+        F.struct("_metadata.file_path", "_metadata.row_index").alias("_seq"),
     )
 
 

@@ -39,8 +39,9 @@ def _history_schema(name: str) -> T.StructType:
 
 
 def _typed(text: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.LongType):  # ids may be written 12.0
-        return F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,6)").try_cast("bigint"))
+    if isinstance(kind, T.LongType):  # ids may be written 12.0, but 12.5 is none
+        number = text.try_cast("decimal(38,6)")
+        return F.when(number == F.floor(number), number.try_cast("bigint"))
     if isinstance(kind, T.DoubleType):  # a trailing d or f is no part of a number
         return F.when(~text.rlike(r"[0-9.][dDfF]\s*$"), nan_to_null(text.try_cast("double")))
     return F.nullif(text, F.lit(""))

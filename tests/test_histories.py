@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -136,6 +137,18 @@ def test_history_scan_tolerates_a_missing_file(spark, tmp_path, sf_small):
     assert got.count() == spark.read.parquet(f"{sf_small}/leadtime_history.parquet").count()
 
 
+def test_the_last_row_of_the_last_file_wins(spark, work_dir):
+    path = f"{work_dir}/leadtime_history.parquet"
+    for name, values in (("b", [3.0] * 9 + [4.0]), ("a", [1.0, 2.0])):  # a smaller file, written later, that comes first by name
+        rows = spark.createDataFrame([(1, "2025-01-31", v) for v in values], "companyId long, snapshotDate string, shipmentLeadTimeAvg double")
+        rows.coalesce(1).write.parquet(f"{work_dir}/{name}")
+        next(Path(work_dir, name).glob("*.parquet")).rename(Path(work_dir, f"{name}.parquet"))
+    Path(path).mkdir()
+    for name in "ab":
+        Path(work_dir, f"{name}.parquet").rename(Path(path, f"{name}.parquet"))
+    assert [r.value for r in jobs.series_month_end_filter(spark, work_dir).collect()] == [4.0]
+
+
 def test_history_scan_types(spark, sf_small):
     got = jobs.history_scan(spark, sf_small)
     assert [f.dataType.simpleString() for f in got.schema.fields] == ["string", "bigint", "date", "double"]
