@@ -13,6 +13,10 @@ differ, and only if another line shares the other half.
 
 Every variant is compared with the earliest line that has it, never with all, so
 a variant shared by many lines costs one row for each. Only DataFrame functions are used.
+
+The work grows with the length of a line, not with its square: a long half is cut into pieces
+that are hashed once, and deleting a character makes only the piece that held it anew. The
+edit is verified by deleting the characters that made two variants equal and comparing what is left.
 """
 
 from __future__ import annotations
@@ -23,10 +27,11 @@ from pyspark.sql import functions as F
 from opskpi.llm.storage import stored
 
 MIN_NEAR_CHARS = 20
+MIN_PIECE = 256  # characters; shorter halves are one piece
 HASH = ["h1", "h2"]
 
 
-def _half_keys(line: Column, size: Column) -> Column:
+def _half_keys(line: Column, size: Column, min_chars: int) -> Column:
     """Structs (side, size, is_shorter, key): each half of a line, as it is when the shorter line of a pair has `size` or `size - 1` characters."""
     keys = []
     for shorter in (size, size - 1):
@@ -34,35 +39,82 @@ def _half_keys(line: Column, size: Column) -> Column:
         tail = (shorter - head).cast("int")
         keys += [F.struct(F.lit(side).alias("side"), shorter.alias("size"), (shorter == size).alias("is_shorter"), F.xxhash64(F.lit(side), shorter, half).alias("key"))
                  for side, half in (("head", F.left(line, head)), ("tail", F.right(line, tail)))]
-    return F.when(size > MIN_NEAR_CHARS, F.array(*keys))
+    return F.when(size > min_chars, F.array(*keys))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    return docs.select("doc", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
+def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
     """Every line that is not blank: doc, pos, two hashes of the line, and its half keys."""
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("pos", "line")).filter(F.btrim("line", F.lit(" \t\r\f\v")) != "")
+    lines = _lines(docs).filter(F.btrim("line", F.lit(" \t\r\f\v")) != "")
     return lines.select("doc", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-                        _half_keys(F.col("line"), F.length("line")).alias("halves"))
+                        _half_keys(F.col("line"), F.length("line"), min_chars).alias("halves"))
+
+
+def _pieces(text: Column, chars: Column) -> Column:
+    """A text cut into pieces of `chars` characters."""
+    pattern = F.concat(F.lit("(?s).{1,"), chars.cast("string"), F.lit("}"))
+    return F.when(F.length(text) <= chars, F.array(text)).otherwise(F.regexp_extract_all(text, pattern, F.lit(0)))
+
+
+def _piece_hash(piece: Column, place: Column) -> Column:
+    return F.when(piece == "", F.lit(0).cast("long")).otherwise(F.xxhash64(place, piece))
+
+
+def _text_hash(pieces: Column) -> Column:
+    """The hash of a text, from the hashes of its pieces."""
+    return F.aggregate(pieces, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
 
 def _variants(candidates: DataFrame) -> DataFrame:
-    """(variant, first, is_whole) from candidate lines and the half each shares with another line.
+    """(variant, first, at, kind) from candidate lines and the half each shares with another line; `at` is the deleted character.
 
-    Between lines of equal size the deleted place is part of the key, as the edit
-    replaced a character there. Otherwise the longer line's variants meet the shorter line as it is.
+    Between lines of equal size ("same") the deleted place is part of the key, as the edit
+    replaced a character there. Otherwise the variants of the "longer" line meet the shorter line as it is ("whole").
     """
     head = F.floor(F.col("size") / 2).cast("int")
-    rest = F.when(F.col("side") == "head", F.substring("line", head + 1, F.length("line"))).otherwise(
+    is_head = F.col("side") == "head"
+    rest = F.when(is_head, F.substring("line", head + 1, F.length("line"))).otherwise(
         F.left("line", (F.length("line") - (F.col("size") - head)).cast("int")))
-    rows = candidates.withColumn("rest", rest)
+    chars = F.greatest(F.lit(MIN_PIECE), F.ceil(F.sqrt("size") / 4)).cast("int")
+    rows = candidates.select("first", "key", "is_shorter", "shorter", "longer", F.when(is_head, head).otherwise(0).alias("skipped"),
+                             chars.alias("chars"), rest.alias("rest"))
+    hashes = F.transform(_pieces(F.col("rest"), F.col("chars")), _piece_hash)
+    whole = rows.filter("is_shorter and longer > 0").select(
+        F.xxhash64("key", F.lit(0), _text_hash(hashes)).alias("variant"), "first", F.lit(0).alias("at"), F.lit("whole").alias("kind"))
+
+    # Behind a deleted character, the pieces are those of the text that starts one character later.
+    pieces = _pieces(F.col("rest"), F.col("chars"))
+    later = F.when(F.length("rest") > F.col("chars"), _pieces(F.substring("rest", F.lit(2), F.length("rest")), F.col("chars")))
+    hashed = F.struct(pieces.alias("pieces"), F.transform(pieces, _piece_hash).alias("before"), F.transform(later, _piece_hash).alias("behind"))
+    cut = rows.filter((F.length("rest") > 0) & (~F.col("is_shorter") | (F.col("shorter") > 1))).select(
+        "first", "key", "is_shorter", "skipped", "chars", F.inline(F.array(hashed)))  # a generator computes the hashes once
+
+    def step(piece: Column, place: Column) -> Column:
+        around = _text_hash(F.slice("before", F.lit(1), place)).bitwiseXOR(_text_hash(F.slice("behind", place + 2, F.size("pieces"))))
+        following = F.coalesce(F.left(F.get("pieces", place + 1), F.lit(1)), F.lit(""))
+        return F.struct(piece.alias("piece"), place.alias("place"), F.coalesce(around, F.lit(0).cast("long")).alias("around"),
+                        following.alias("following"))
+
+    steps = cut.select("first", "key", "is_shorter", "skipped", "chars", F.explode(F.transform("pieces", step)).alias("step")).select(
+        "first", "key", "is_shorter", (F.col("skipped") + F.col("step.place") * F.col("chars")).alias("skipped"), "step.*")
 
     def without(i: Column) -> Column:
-        text = F.concat(F.substring("rest", F.lit(1), i - 1), F.substring("rest", i + 1, F.length("rest")))
-        return F.xxhash64("key", F.when(F.col("is_shorter"), i).otherwise(0), text)
+        piece = F.concat(F.substring("piece", F.lit(1), i - 1), F.substring("piece", i + 1, F.length("piece")), "following")
+        at = F.col("skipped") + i
+        text = F.col("around").bitwiseXOR(_piece_hash(piece, F.col("place")))
+        return F.struct(F.xxhash64("key", F.when(F.col("is_shorter"), at).otherwise(0), text).alias("variant"), at.alias("at"))
+
+    deleted = steps.select("first", "is_shorter", F.explode(F.transform(F.sequence(F.lit(1), F.length("piece")), without)).alias("v"))
+    kind = F.when(F.col("is_shorter"), "same").otherwise("longer")
+    return deleted.select("v.variant", "first", "v.at", kind.alias("kind")).unionByName(whole)
+
 
-    useful = (F.length("rest") > 0) & (~F.col("is_shorter") | (F.col("shorter") > 1))
-    deleted = F.when(useful, F.transform(F.sequence(F.lit(1), F.length("rest")), without))
-    whole = rows.filter("is_shorter and longer > 0").select(F.xxhash64("key", F.lit(0), "rest").alias("variant"), "first", F.lit(True).alias("is_whole"))
-    return rows.select(F.explode(deleted).alias("variant"), "first", F.lit(False).alias("is_whole")).unionByName(whole)
+def _without(line: str, at: str) -> Column:
+    return F.when(F.col(at) == 0, F.col(line)).otherwise(
+        F.concat(F.substring(line, F.lit(1), F.col(at) - 1), F.substring(line, F.col(at) + 1, F.length(line))))
 
 
 def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
@@ -72,29 +124,30 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
         F.count_if("is_shorter").alias("shorter"), F.count_if(~F.col("is_shorter")).alias("longer")).filter(
         "shorter > 1 or (shorter = 1 and longer > 0)")
     wanted = stored(halves.join(shared, "key"), "shared-halves")
-    places = wanted.select("first.doc", "first.pos").distinct().groupBy("doc").agg(F.collect_list("pos").alias("places"))
-    texts = docs.join(places, "doc").select("doc", F.explode("places").alias("pos"), F.split("text", "\n").alias("lines")).select(
-        F.struct("doc", "pos").alias("first"), F.col("lines")[F.col("pos")].alias("line"))
+    texts = _lines(docs).join(wanted.select("first.doc", "first.pos").distinct(), ["doc", "pos"], "left_semi").select(
+        F.struct("doc", "pos").alias("first"), "line")
     texts = stored(texts.dropDuplicates(["first"]), "near-lines")
     variants = stored(_variants(wanted.join(texts, "first")), "line-variants")
+    is_whole, place = F.col("kind") == "whole", F.struct(F.col("first").alias("line"), "at")
     earliest = variants.groupBy("variant").agg(
-        F.min("first").alias("any"), F.min(F.when(F.col("is_whole"), F.col("first"))).alias("whole"), F.count("*").alias("n"))
-    pairs = variants.join(earliest.filter("n > 1"), "variant").select(
-        "first", F.explode(F.array_distinct(F.array_compact(F.array("any", "whole")))).alias("earlier")).filter("earlier < first")
-    compared = pairs.distinct().join(texts, "first").join(texts.toDF("earlier", "earlier_line"), "earlier")
-    near = compared.filter(F.levenshtein("line", "earlier_line", 1) >= 0)
+        F.min(F.when(is_whole, place)).alias("whole"), F.min(F.when(~is_whole, place)).alias("cut"), F.count("*").alias("n"))
+    partner = F.when(F.col("kind") == "longer", F.col("whole")).otherwise(F.col("cut"))
+    pairs = variants.join(earliest.filter("n > 1"), "variant").select("first", "at", partner.alias("earlier")).filter("earlier.line < first")
+    compared = pairs.groupBy("first", F.col("earlier.line").alias("earlier")).agg(F.min(F.struct("at", F.col("earlier.at").alias("earlier_at"))).alias("cut"))
+    near = compared.select("first", "earlier", "cut.*").join(texts, "first").join(texts.toDF("earlier", "earlier_line"), "earlier").filter(
+        _without("line", "at") == _without("earlier_line", "earlier_at"))
     return near.groupBy("first").agg(F.min("earlier").alias("earlier"))
 
 
-def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
     """The lines to remove: doc_id, line (from 0), and the earlier line they repeat, as first_doc_id and first_line.
 
     "Earlier" goes by document id, then by place. Blank lines are never repeats.
-    Lines of at most MIN_NEAR_CHARS characters must be equal to count. Null and empty
-    texts have no lines. Ids must be unique integers; rows that repeat an id count as one.
+    Lines of at most `min_near_chars` characters must be equal to count. Null and empty
+    texts have no lines. Lines of any length are compared in full. Ids must be unique integers; rows that repeat an id count as one.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    lines = stored(_occurrences(docs), "lines")
+    lines = stored(_occurrences(docs, min_near_chars), "lines")
     distinct = stored(lines.groupBy(*HASH).agg(
         F.min(F.struct("doc", "pos")).alias("first"), F.any_value("halves").alias("halves")), "distinct-lines")
     near = _near_repeats(distinct, docs)

@@ -56,11 +56,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page as a WARC record, then read the records back."""
+    """Archive every page as a WARC record, then rebuild all records; `record_sha256` is the digest of the whole record."""
     folder = job_dir(spark, "warc")
     warc.write_archive(_table(spark, data_dir, "pages"), folder)
-    return warc.read_archive(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.with_record(warc.read_archive(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", F.sha2("record", 256).alias("record_sha256"))
 
 
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ payload of their own. `read_archive` joins the tables again, checks every
 payload against its key, and can return the original records byte for byte.
 
 A null payload counts as empty, a null url leaves its header field out, and
-repeated rows are kept as often as they occur. Other columns are ignored.
+repeated rows are kept as often as they occur. Payloads may have any length. Other
+columns are ignored. A payload that very many records share is joined in several tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opskpi.operators.skew import hot_keys, salted_join
+
 CRLF = "\r\n"
 _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _RFC4648_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -60,6 +63,11 @@ def _head(captured_at: str) -> Column:
     return F.concat(fields, http)
 
 
+def _by_payload(records: DataFrame, payloads: DataFrame) -> DataFrame:
+    return salted_join(records, payloads, ["payload_key"], "inner", hot_on="payload_key", spread_by="page_id",
+                       hot=hot_keys(records, "payload_key"))
+
+
 def write_archive(
     pages: DataFrame,
     folder: str,
@@ -73,14 +81,14 @@ def write_archive(
     """
     payload = F.coalesce(F.encode(F.col(payload_column), "UTF-8"), F.lit(b""))
     rows = pages.select("page_id", "url", payload.alias("payload"))
-    key = F.unhex(F.sha2("payload", 256)).alias("payload_key")
+    key = F.sha2("payload", 256).alias("payload_key")
     rows.select(key, "payload").groupBy("payload_key").agg(F.any_value("payload").alias("payload")).write.option(
         "compression", "zstd").parquet(f"{folder}/payloads")
     records = rows.select("page_id", "url", key, F.octet_length("payload").cast("long").alias("payload_bytes"),
                           base32_sha1(F.col("payload")).alias("payload_digest"))
     first = records.groupBy("payload_key").agg(F.min("page_id").alias("first_id"))
     again = (F.col("page_id") != F.col("first_id")) & (F.col("payload_bytes") >= min_revisit_bytes)
-    typed = records.join(first, "payload_key").withColumns({
+    typed = _by_payload(records, first).withColumns({
         "record_type": F.when(again, "revisit").otherwise("response"),
         "refers_to": F.when(again, F.col("first_id")),
     })
@@ -91,18 +99,16 @@ def write_archive(
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its payload: page_id, record_type, refers_to, head, payload, payload_bytes, payload_digest.
 
-    A payload whose bytes no longer match its key fails the read. Queries that do
-    not select `payload` never shuffle its bytes.
+    Length and digest are those of the payload as read. A payload whose bytes no longer match its key fails the read.
     """
-    intact = F.unhex(F.sha2("payload", 256)) == F.col("payload_key")
+    intact = F.sha2("payload", 256) == F.col("payload_key")
     checked = F.when(intact, F.col("payload")).otherwise(F.raise_error(F.lit("a payload does not match its digest")))
-    payloads = spark.read.parquet(f"{folder}/payloads").select("payload_key", checked.alias("payload")).select(
-        "payload_key", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"))
-    return spark.read.parquet(f"{folder}/headers").join(payloads, "payload_key").drop("payload_key")
+    payloads = spark.read.parquet(f"{folder}/payloads").select("payload_key", checked.alias("payload"))
+    return _by_payload(spark.read.parquet(f"{folder}/headers"), payloads).drop("payload_key").withColumns({
+        "payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": base32_sha1(F.col("payload"))})
 
 
-def record_bytes(records: DataFrame) -> DataFrame:
-    """The original WARC record of every row of `read_archive`, as page_id and record."""
+def with_record(records: DataFrame) -> DataFrame:
+    """The rows of `read_archive` with the original WARC record of each, byte for byte, as `record`."""
     body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return records.select("page_id", F.concat(F.encode("head", "UTF-8"), body, F.lit((CRLF * 2).encode())).alias("record"))
+    return records.withColumn("record", F.concat(F.encode("head", "UTF-8"), body, F.lit((CRLF * 2).encode())))

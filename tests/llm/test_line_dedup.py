@@ -50,6 +50,23 @@ def test_equals_comparison_with_all_earlier_lines(spark):
     assert all((r.first_doc_id, r.first_line) < (r.doc_id, r.line) for r in found)
 
 
+def test_pieces_of_long_lines(spark, monkeypatch):
+    """Made-up lines around the lengths at which they are cut into pieces."""
+    monkeypatch.setattr("opskpi.llm.line_dedup.MIN_PIECE", 3)
+    rng = random.Random(5)
+    base = ["".join(rng.choices("aé🙂 ", k=n)) for n in range(5, 60)]
+    docs = [(i, line) for i, line in enumerate(rng.sample(base + [_edited(rng, b) for b in base for _ in range(3)], k=4 * len(base)))]
+    found = repeated_lines(spark.createDataFrame(docs, SCHEMA), min_near_chars=1).collect()
+    monkeypatch.setattr(f"{__name__}.MIN_NEAR_CHARS", 1)
+    assert {(r.doc_id, r.line) for r in found} == _expected(docs)
+
+
+def test_very_long_lines(spark):
+    line = "".join(random.Random(1).choices("abcdefgh ", k=500_000))
+    docs = [(1, line), (2, line[:300_000] + "X" + line[300_001:]), (3, "Y" + line), (4, line[:10] + "ZZ" + line[12:])]
+    assert {(r.doc_id, r.first_doc_id) for r in repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()} == {(2, 1), (3, 1)}
+
+
 def test_cutting_drops_only_documents_that_lose_everything(spark):
     docs = spark.createDataFrame([(1, "one line\nanother"), (2, "one line"), (3, None), (4, ""), (5, "new\none line")], SCHEMA)
     repeats = repeated_lines(docs)
