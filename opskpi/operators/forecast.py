@@ -25,6 +25,7 @@ from opskpi.operators.series import feature_matrix
 
 log = logging.getLogger(__name__)
 
+PARTITIONS_PER_CORE = 3
 LEAD_TIME_MIN_HISTORY = 24
 TURNOVER_MIN_HISTORY = 12
 TURNOVER_HORIZON_MIN_HISTORY = 24
@@ -42,13 +43,13 @@ def spread_groups(series: DataFrame, *keys: str) -> DataFrame:
 
     The histories are small, so adaptive execution would merge their shuffle
     into one partition and train every model in one task. An explicit
-    hash repartition to the cluster's default parallelism is kept as it is, and
-    windows and `applyInPandas` over the same keys reuse it without
-    another shuffle.
+    hash repartition is kept as it is, and windows and `applyInPandas` over the same
+    keys reuse it without another shuffle. Several partitions per core even out
+    groups that take longer than others.
     """
     spark = series.sparkSession
     ensure_on_workers(spark)
-    return series.repartition(max(1, spark.sparkContext.defaultParallelism), *keys)
+    return series.repartition(PARTITIONS_PER_CORE * max(1, spark.sparkContext.defaultParallelism), *keys)
 
 
 def gate(series: DataFrame, min_history: int) -> DataFrame:
