@@ -5,29 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opskpi.llm.hot_groups import with_least
 from opskpi.llm.storage import stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node next to it."""
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = both.groupBy("high").agg(F.least(F.col("high"), F.min("low")).alias("least"))
-    return both.join(least, "high").filter("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    known = with_least(both, "high", "low", least=F.least("high", "low"))
+    return known.filter("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high").filter("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    return moved.unionByName(least.withColumnRenamed("least", "low"))
+    known = with_least(edges, "high", "low", least=F.col("low"))
+    return known.select(F.when(F.col("low") > F.col("least"), F.col("low")).otherwise(F.col("high")).alias("high"),
+                        F.col("least").alias("low"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it can reach, for every node of `links` (a, b).
 
     Large-star and small-star rounds alternate until the graph is a set of stars, which
-    takes a number of rounds that grows with the logarithm of the nodes. Every round
-    is written to shared storage. Loops, repeated links and nulls are harmless.
+    takes a number of rounds that grows with the logarithm of the nodes. The links of a node
+    with very many neighbours are dealt over several tasks. Every round is written to
+    shared storage. Loops, repeated links and nulls are harmless.
     """
     edges = links.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     edges, before = stored(edges, "components"), None
