@@ -15,12 +15,18 @@ alike. The steps:
    such as those of a widespread passage, are skipped this way.
 4. Every member of a posting list is compared with the list's first member, which
    is linear however long the list is. Classes that are thereby linked to it need
-   no comparison with each other: they are in one component already. Only members
-   that stay outside the first member's component meet the rest of the list. Such a
-   pair becomes a row only in the first list the two share, and only if parity sketches
-   (one bit per bucket of shingles, so that the bits that differ tell how many
-   shingles do) leave it possible that they are alike.
-5. Candidates must agree in MIN_MATCHES coordinates, then pass the exact
+   no comparison with each other: they are in one component already.
+5. Where a list still holds several components, many documents may share a passage and yet
+   not be alike. Their shingles are ranked from rare to common. Two alike sets share one of the
+   rarest quarter of each (the rest is too small for what they must share), so:
+   - classes that share a shingle there which at most COMMON classes have are a pair;
+   - any other alike pair shares common shingles only, which takes two classes that consist
+     mostly of them. Those meet the smallest such class of their list, and only the ones that stay
+     outside its component, though their common part is large enough, meet the rest of the list.
+     Such a pair becomes a row only in the first list the two share, and only if parity sketches
+     (one bit per bucket of shingles, so that the bits that differ tell how many
+     shingles do) leave it possible that they are alike.
+6. Candidates must agree in MIN_MATCHES coordinates, then pass the exact
    comparison of full shingle sets. Links join into components.
 """
 
@@ -38,12 +44,14 @@ from pyspark.sql import types as T
 
 from opskpi.functions.workers import ensure_on_workers
 from opskpi.llm.components import connected_components
+from opskpi.llm.hot_groups import with_least
 from opskpi.llm.storage import stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COORDINATES = 48
 MIN_MATCHES = 22
+COMMON = 50
 PARITY_BITS = 1024
 PARITY = [f"parity{i}" for i in range(PARITY_BITS // 64)]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -111,6 +119,12 @@ def packed_shingles(texts: pa.Array) -> pa.Array:
     return pa.array([shingles(t.as_buffer().to_pybytes()).tobytes() for t in texts.cast(pa.binary())], pa.binary())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def listed_shingles(texts: pa.Array) -> pa.Array:
+    """The full shingle set of each text as an array."""
+    return pa.array([shingles(t.as_buffer().to_pybytes()).view(np.int64) for t in texts.cast(pa.binary())], pa.list_(pa.int64()))
+
+
 @F.arrow_udf(T.BooleanType())
 def alike(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether two packed sets share at least MIN_PERCENT of their union."""
@@ -162,6 +176,49 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     return with_sets.filter(alike("x", "y")).select("a", "b")
 
 
+def _ranked(apart: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per class of `apart`: its rare shingles that an alike class may have to share, and how many common ones it has.
+
+    `n_rarest` shingles of a set are so many that no alike set can miss them all. Classes that share
+    no shingle with another class are left out.
+    """
+    members = apart.select("doc", "component", "n_shingles").distinct()
+    sets = stored(
+        docs.join(members, "doc", "left_semi").select("doc", listed_shingles("text").alias("shingles")), "apart-sets")
+    each = sets.select("doc", F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").count().filter("count > 1")
+    shared = each.join(counts, "shingle").groupBy("doc").agg(
+        F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("shared"))
+    n_rarest = F.floor(F.col("n_shingles") * (100 - MIN_PERCENT) / 100) + 1
+    n_own = F.col("n_shingles") - F.size("shared")
+    rarest = F.slice("shared", F.lit(1), F.greatest(n_rarest - n_own, F.lit(0)).cast("int"))
+    n_common = F.size(F.filter("shared", lambda s: s["count"] > COMMON))
+    return stored(
+        members.join(shared, "doc").select(
+            "doc", "component", F.filter(rarest, lambda s: s["count"] <= COMMON)["shingle"].alias("rare"),
+            n_common.alias("n_common"), (F.col("n_shingles") - n_common < n_rarest).alias("mostly_common")), "ranked")
+
+
+def _sharing_rare(ranked: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components with a rare shingle in common; COMMON bounds each group."""
+    groups = ranked.select(F.explode("rare").alias("shingle"), "doc", "component").groupBy("shingle").agg(
+        F.collect_set(F.struct("doc", "component")).alias("members"))
+    pairs = groups.select(F.explode("members").alias("one"), "members").select("one", F.explode("members").alias("other"))
+    return pairs.filter("one.doc < other.doc AND one.component != other.component").select(
+        F.col("one.doc").alias("a"), F.col("other.doc").alias("b")).distinct()
+
+
+def _large_enough(n: Column, other_n: Column, n_common: Column) -> Column:
+    """Whether sets of two sizes can be alike if they share at most `n_common` shingles."""
+    return MIN_PERCENT * (n + other_n) <= (100 + MIN_PERCENT) * n_common
+
+
+def _placed(posts: DataFrame, links: DataFrame) -> DataFrame:
+    """`posts` with the component that `links` give each class, itself where it has none."""
+    labels = connected_components(links).select(F.col("node").alias("doc"), "component")
+    return posts.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -176,30 +233,43 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = stored(
         sketches.filter("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc", "n_shingles", "signature", "parity")).alias("first"))
         .select("set_key", "first.*"), "classes")
-    posts = stored(_prefix_posts(classes), "posts")
-    heads = posts.groupBy("key").agg(F.min("doc").alias("head"))
-    with_head = posts.join(heads, "key")
-    first_pairs = with_head.filter("doc != head").select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct()
+    posts = stored(with_least(_prefix_posts(classes), "key", "doc", head=F.col("doc")), "posts")
+    first_pairs = posts.filter("doc != head").select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct()
     links = stored(_links(first_pairs, classes, docs), "links")
-    found = connected_components(links)
 
-    # Members outside the component of their list's first member meet the rest of that list.
-    labels = found.select(F.col("node").alias("doc"), "component")
+    # Lists that hold several components.
+    sizes = classes.select("doc", "n_shingles")
+    placed = _placed(posts.select("key", "keys", "doc").join(sizes, "doc"), links)
+    apart = stored(
+        with_least(placed, "key", "doc", low=F.col("component"), high=-F.col("component")).filter("low != -high").drop("low", "high"),
+        "apart-posts")
+    ranked = _ranked(apart, docs)
+    mostly_common = with_least(
+        apart.join(ranked.filter("mostly_common").select("doc", "n_common"), "doc"), "key", "doc",
+        smallest=F.struct("n_shingles", "doc", "component"))
+    left = stored(
+        mostly_common.filter(_large_enough(F.col("n_shingles"), F.col("smallest.n_shingles"), F.col("n_common"))), "common-posts")
+    smallest_pairs = left.filter("component != smallest.component").select(
+        F.least("doc", "smallest.doc").alias("a"), F.greatest("doc", "smallest.doc").alias("b"))
+    links = links.unionByName(stored(
+        _links(_sharing_rare(ranked).unionByName(smallest_pairs).distinct(), classes, docs), "links"))
+
+    # Members that are still outside the component of their list's smallest member meet the rest of that list.
     bits = [F.col("parity")[i].alias(p) for i, p in enumerate(PARITY)]
-    placed = stored(
-        posts.join(labels, "doc", "left").join(classes.select("doc", "n_shingles", *bits), "doc")
-        .withColumn("component", F.coalesce("component", "doc")), "placed-posts")
-    head_labels = placed.groupBy("key").agg(F.min_by("component", "doc").alias("head_component"), F.min("doc").alias("head"))
-    outside = placed.join(head_labels, "key").filter("component != head_component")
-    others = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "key"])
+    left = with_least(
+        _placed(left.drop("component", "smallest"), links), "key", "doc", smallest=F.struct("n_shingles", "doc", "component"))
+    left = stored(left.join(classes.select("doc", *bits), "doc"), "placed-posts")
+    is_outside = F.col("component") != F.col("smallest.component")
+    others = left.select("key", is_outside.alias("other_outside"), *[
+        F.col(c).alias(f"other_{c}") for c in ["doc", "keys", "component", "n_shingles", "n_common", *PARITY]])
     # Two outsiders would meet twice.
-    once = F.col("other_doc") > F.when(F.col("other_component") != F.col("head_component"), F.col("doc")).otherwise(F.col("head"))
+    once = ~F.col("other_outside") | (F.col("other_doc") > F.col("doc"))
     first_shared = F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key")
-    rest = outside.join(others, "key").filter(
-        (F.col("component") != F.col("other_component")) & once & _may_be_alike() & first_shared).select(
+    enough = _large_enough(F.col("n_shingles"), F.col("other_n_shingles"), F.least("n_common", "other_n_common"))
+    rest = left.filter(is_outside).join(others, "key").filter(
+        (F.col("component") != F.col("other_component")) & once & enough & _may_be_alike() & first_shared).select(
         F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")).distinct()
-    more = stored(_links(rest, classes, docs), "links")
-    final = connected_components(links.unionByName(more))
+    final = connected_components(links.unionByName(stored(_links(rest, classes, docs), "links")))
 
     of_class = classes.join(final, classes["doc"] == final["node"], "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))

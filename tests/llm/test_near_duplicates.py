@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from opskpi.llm.components import connected_components
@@ -51,8 +52,21 @@ def _documents():
     return list(enumerate(texts))
 
 
-def test_equals_all_pairs(spark):
-    docs = _documents()
+def _around_one_passage():
+    """Made-up texts: one passage in most of them, some with a second one, beside own words of very different number."""
+    rng = random.Random(5)
+    passage, second = ([f"{name}{i}" for i in range(100)] for name in "ps")
+    texts = []
+    for n in range(240):
+        own = [f"own{n}_{i}" for i in range(rng.choice([4, 10, 17, 21, 26, 30, 45]))]
+        start = rng.choice([0, 0, 0, 3, 20])
+        texts.append(" ".join(passage[start:] + own + second[:rng.choice([0, 0, 0, 25, 60])]))
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("documents", [_documents, _around_one_passage])
+def test_equals_all_pairs(spark, documents):
+    docs = documents()
     sets = {i: _set(t) for i, t in docs}
     links = [(a, b) for a, b in itertools.combinations(sets, 2)
              if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
