@@ -4,6 +4,10 @@ Each stage takes a Spark session, the documents its predecessor kept and the fol
 of the tables, and returns a DataFrame. `run` writes every stage's result to the session's
 shared checkpoint folder and reads it again for the next one, so a lost executor
 never costs more than the stage it was working on.
+
+Null, empty and blank texts leave with the quality rules at the latest. Repeated rows of one
+document are judged alike and stay or go together. Texts of any length are read whole.
+An empty table gives an empty result, and further columns travel along until packing.
 """
 
 from __future__ import annotations

@@ -233,13 +233,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = stored(
         sketches.filter("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc", "n_shingles", "signature", "parity")).alias("first"))
         .select("set_key", "first.*"), "classes")
-    posts = stored(with_least(_prefix_posts(classes), "key", "doc", head=F.col("doc")), "posts")
-    first_pairs = posts.filter("doc != head").select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct()
+    posts = stored(_prefix_posts(classes), "posts")
+    with_head = with_least(posts.select("key", "doc"), "key", "doc", head=F.col("doc"))
+    first_pairs = with_head.filter("doc != head").select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct()
     links = stored(_links(first_pairs, classes, docs), "links")
 
     # Lists that hold several components.
     sizes = classes.select("doc", "n_shingles")
-    placed = _placed(posts.select("key", "keys", "doc").join(sizes, "doc"), links)
+    placed = _placed(posts.join(sizes, "doc"), links)
     apart = stored(
         with_least(placed, "key", "doc", low=F.col("component"), high=-F.col("component")).filter("low != -high").drop("low", "high"),
         "apart-posts")
