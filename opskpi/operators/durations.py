@@ -81,7 +81,8 @@ def late_risk(tasks: DataFrame, limits: DataFrame) -> DataFrame:
         F.col("share_open").isNull()).select(*KEYS, "lasted", F.coalesce("share", F.lit(1.0)).alias("share"))
     at_limit = limits.join(shares.withColumnRenamed("lasted", "limit"), [*KEYS, "limit"]).select(
         *KEYS, "limit", "limit_hours", F.col("share").alias("share_at_limit"))
-    risk = F.when(F.col("lasted") > F.col("limit"), 1.0).otherwise(F.col("share_at_limit") / F.col("share"))
+    # No share is 0 at a duration of an open task, but it can be at a limit that outlasts every task.
+    risk = F.when(F.col("lasted") > F.col("limit"), 1.0).otherwise(F.try_divide("share_at_limit", "share"))
     risks = spread_join(shares, at_limit, KEYS, "left", spread_by=["lasted"]).select(*KEYS, "lasted", "limit_hours", risk.alias("late_risk"))
     return spread_join(still_open, risks, [*KEYS, "lasted"], "left", spread_by=["task_id", "project_id"]).select(
         *KEYS, "task_id", "project_id", "start_at", _hours("lasted").alias("open_hours"), "limit_hours", "late_risk")

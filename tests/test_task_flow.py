@@ -103,6 +103,15 @@ def test_late_risk_equals_a_ratio_of_shares(spark, tasks):
     assert {r.late_risk for r in found} > {1.0, None} and any(0 < (r.late_risk or 0) < 1 for r in found)
 
 
+def test_no_risk_of_passing_a_limit_that_no_task_reached(spark):
+    start = dt.datetime(2026, 1, 30)
+    rows = [(T, T, "logistics", 1, 1, 1, start, start + dt.timedelta(hours=47), "COMPLETED", True),
+            (T, T, "logistics", 2, 1, 1, CUT - dt.timedelta(hours=5), None, "NEW", False)]
+    limits = spark.createDataFrame([(T, 1, "logistics", 60.0)], "target_date date, company_id long, task_type string, p80 double")
+    found = durations.late_risk(durations.finished_and_open(spark.createDataFrame(rows, TASKS)), limits).collect()
+    assert [(r.task_id, r.open_hours, r.late_risk) for r in found] == [(2, 5.0, 0.0)]
+
+
 def test_running_totals_with_ties(spark):
     rng = random.Random(2)
     rows = [(rng.choice("ab"), x // 10, x, rng.randrange(1, 4) / 2) for x in (rng.randrange(60) for _ in range(200))]
