@@ -1,7 +1,7 @@
 """How well the forecasts would have done: known months predicted from the months before them.
 
 The last points of every series are tested. Each test point trains a model of its own on
-a copy of the points before it, in its own group, so neither the point itself nor anything later can reach
+a copy of the points before it, so neither the point itself nor anything later can reach
 its prediction. Whether a point can be tested is decided before any model is trained.
 """
 
@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opskpi.functions.exprs import month_end_after
-from opskpi.operators.forecast import FIT_ERRORS, sorted_series, spread_groups
+from opskpi.operators.forecast import Series, for_each_batch, packed_series
 
 TESTED_SCHEMA = ("companyId long, snapshotDate date, history_points long, actual double, last_value double, predicted double")
 
@@ -41,24 +40,18 @@ def _training_copies(series: DataFrame, last: int, min_history: int) -> DataFram
     return copies.join(testable, ["companyId", "tested"], "left_semi").select("companyId", "tested", "snapshotDate", "value")
 
 
-def backtest(series: DataFrame, next_value: Callable[[list, np.ndarray], float], min_history: int, last: int = 3) -> DataFrame:
+def backtest(series: DataFrame, next_values: Callable[[list[Series]], list[float | None]], min_history: int, last: int = 3) -> DataFrame:
     """One row per tested point of `series` (companyId, snapshotDate, value; one row a month).
 
     Tested are a company's `last` points that have `min_history` points before them and
-    lie one month after the previous point. `next_value` forecasts the month after a series; `predicted` is null
-    where it fails. `last_value`, the previous point's value, is what a naive forecast would say.
+    lie one month after the previous point. `next_values` forecasts the month after each of many series; `predicted` is null
+    where it gives None. `last_value`, the previous point's value, is what a naive forecast would say.
     """
-    def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        dates, y = sorted_series(pdf)
-        history = y[:-1]
-        try:
-            predicted = next_value(dates[:-1], history)
-        except FIT_ERRORS:
-            predicted = None
-        row = int(pdf["companyId"].iloc[0]), dates[-1], len(history), y[-1], history[-1], predicted
-        return pd.DataFrame([row], columns=["companyId", "snapshotDate", "history_points", "actual", "last_value", "predicted"])
+    def test(companies: list[int], series: list[Series]) -> list[tuple]:
+        predicted = next_values([(dates[:-1], y[:-1]) for dates, y in series])
+        return [(company, dates[-1], len(y) - 1, float(y[-1]), float(y[-2]), p) for company, (dates, y), p in zip(companies, series, predicted)]
 
     if last < 1:
         return series.sparkSession.createDataFrame([], TESTED_SCHEMA)
-    copies = spread_groups(_training_copies(series, last, min_history), "companyId", "tested")
-    return copies.groupBy("companyId", "tested").applyInPandas(test, TESTED_SCHEMA)
+    copies = packed_series(_training_copies(series, last, min_history), min_history + 1, "companyId", "tested")
+    return for_each_batch(copies, test, T.StructType.fromDDL(TESTED_SCHEMA))

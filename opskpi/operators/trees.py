@@ -1,8 +1,9 @@
-"""Gradient-boosted regression trees for one short series, in NumPy.
+"""Gradient-boosted regression trees for many short series, in NumPy.
 
-Used inside `applyInPandas`: each company's monthly series (a few dozen rows)
-is fitted in its own group on an executor, so one company's data never moves
-another's forecast. The method is squared-error boosting with exact greedy
+Used inside Spark tasks: each company's monthly series (a few dozen rows) gets
+a model of its own, so one company's data never moves another's forecast. The
+models of a batch grow side by side, level by level, because a NumPy call costs more
+than the arithmetic on one short series. The method is squared-error boosting with exact greedy
 splits and L2-regularised leaf weights (Friedman 2001; Chen and Guestrin 2016):
 gradient g = prediction - y, hessian 1, leaf weight -G / (H + lambda), split
 gain GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l), the first prediction being the
@@ -11,7 +12,8 @@ mean of y.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -37,92 +39,152 @@ TURNOVER_RESIDUAL_TREES = TreeParams(
 
 @dataclass
 class BoostedTrees:
-    base: float
-    # Per tree, parallel arrays over nodes: feature (-1 for a leaf), threshold, left, right, value.
-    trees: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
+    """The models of a batch. Node k of a tree has its children at 2k + 1 and 2k + 2."""
 
-    def predict(self, X: np.ndarray) -> np.ndarray:
+    base: np.ndarray     # by model
+    feature: np.ndarray  # by tree, model and node; -1 for a leaf
+    number: np.ndarray   # likewise: the threshold of a split, the value of a leaf
+
+    def predict(self, X: np.ndarray, model: np.ndarray | int = 0) -> np.ndarray:
+        """The prediction for each row of X by its entry of `model`."""
         X = np.asarray(X, dtype=float)
-        out = np.full(X.shape[0], self.base)
-        rows = np.arange(X.shape[0])
-        for feat, thr, left, right, value in self.trees:
-            node = np.zeros(X.shape[0], dtype=np.int64)
-            while True:
-                f = feat[node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                go_left = X[rows, np.where(inner, f, 0)] < thr[node]
-                node = np.where(inner, np.where(go_left, left[node], right[node]), node)
-            out += value[node]
-        return out
-
-
-def _best_split(Xn: np.ndarray, g: np.ndarray, features: np.ndarray, lam: float, mcw: float):
-    n = g.shape[0]
-    if n < 2:
-        return None
-    G, H = g.sum(), float(n)
-    sub = Xn[:, features]
-    order = np.argsort(sub, axis=0, kind="stable")
-    xs = np.take_along_axis(sub, order, axis=0)
-    gl = np.cumsum(g[order], axis=0)[:-1]
-    hl = np.arange(1, n, dtype=float)[:, None]
-    gr, hr = G - gl, H - hl
-    gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - G * G / (H + lam)
-    valid = (xs[1:] > xs[:-1]) & (hl >= mcw) & (hr >= mcw)
-    gain = np.where(valid, gain, -np.inf)
-    flat = int(np.argmax(gain))
-    i, j = divmod(flat, gain.shape[1])
-    if not np.isfinite(gain[i, j]) or gain[i, j] <= 1e-12:
-        return None
-    return int(features[j]), 0.5 * (xs[i, j] + xs[i + 1, j])
-
-
-def _grow(X, g, rows, features, p: TreeParams):
-    feat, thr, left, right, value = [], [], [], [], []
-
-    def node(idx, depth):
-        k = len(feat)
-        feat.append(-1); thr.append(0.0); left.append(-1); right.append(-1); value.append(0.0)
-        gi = g[idx]
-        split = _best_split(X[idx], gi, features, p.reg_lambda, p.min_child_weight) if depth < p.max_depth else None
-        if split is None:
-            value[k] = -gi.sum() / (len(idx) + p.reg_lambda) * p.learning_rate
+        model = np.broadcast_to(model, X.shape[0])
+        leaves = _leaf_values(X, self.feature, self.number, model)
+        return np.cumsum(np.vstack([self.base[model][None], leaves]), axis=0)[-1]
+
+
+def _leaf_values(X: np.ndarray, feature: np.ndarray, number: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """What each tree (first axis) adds to the prediction of each row."""
+    n_trees, n_models, n_nodes = feature.shape
+    root = (np.arange(n_trees)[:, None] * n_models + model) * n_nodes
+    feature, number = feature.ravel(), number.ravel()
+    node = np.zeros(root.shape, dtype=np.int64)
+    rows = np.arange(X.shape[0])
+    while True:
+        f = feature[root + node]
+        inner = f >= 0
+        if not inner.any():
+            return number[root + node]
+        right = ~(X[rows, f] < number[root + node])
+        node = np.where(inner, 2 * node + 1 + right, node)
+
+
+def _sums(g: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of `g` over each node's members; nodes of equal size are summed together."""
+    starts = np.cumsum(sizes) - sizes
+    out = np.zeros(len(sizes))
+    for size in np.unique(sizes):
+        nodes = np.flatnonzero(sizes == size)
+        out[nodes] = g[members[starts[nodes][:, None] + np.arange(size)]].sum(axis=1)
+    return out
+
+
+def _best_splits(X, g, ordered, sizes, sums, allowed, p: TreeParams):
+    """Feature (-1 without a gain) and threshold of each node's best split.
+
+    `ordered` holds, node by node and feature by feature, the places of the node's values in X, from least to greatest.
+    """
+    m = X.shape[1]
+    X, g = X.ravel(), np.repeat(g, m)
+    starts = m * (np.cumsum(sizes) - sizes)
+    feature, threshold = np.full(len(sizes), -1), np.zeros(len(sizes))
+    columns = np.arange(m)
+    classes = np.where(sizes < 2, 0, np.ceil(np.log2(np.maximum(sizes, 2))))  # nodes of similar size are padded to one length
+    for c in np.unique(classes[classes > 0]):
+        nodes = np.flatnonzero(classes == c)
+        n, G = sizes[nodes][:, None, None], sums[nodes][:, None, None]
+        place = np.arange(n.max())[:, None]
+        cells = ordered.take((starts[nodes][:, None, None] + n * columns) + place, mode="clip")
+        xs = X.take(cells)
+        gl = np.cumsum(g.take(cells), axis=1)[:, :-1]
+        hl = place[1:].astype(float)
+        hr = n - hl
+        allowed_here = (hl >= p.min_child_weight) & (hr >= max(1.0, p.min_child_weight)) & allowed[nodes][:, None]
+        gain, gr = gl * gl, G - gl
+        gain /= hl + p.reg_lambda
+        gr *= gr
+        gr /= np.maximum(hr, 1.0) + p.reg_lambda
+        gain += gr
+        gain -= G * G / (n + p.reg_lambda)
+        gain[~((xs[:, 1:] > xs[:, :-1]) & allowed_here)] = -np.inf
+        gain = gain.reshape(len(nodes), -1)
+        best = gain.argmax(axis=1)
+        each = np.arange(len(nodes))
+        i, j = np.divmod(best, m)
+        found = np.isfinite(gain[each, best]) & (gain[each, best] > 1e-12)
+        feature[nodes] = np.where(found, j, -1)
+        threshold[nodes] = np.where(found, 0.5 * (xs[each, i, j] + xs[each, i + 1, j]), 0.0)
+    return feature, threshold
+
+
+def _grow(X, g, members, ordered, sizes, allowed, p: TreeParams, feature: np.ndarray, number: np.ndarray) -> None:
+    """Fill in one tree per model. `members` holds each model's rows, `ordered` is that of `_best_splits`."""
+    m = X.shape[1]
+    model = np.flatnonzero(sizes)
+    sizes = sizes[model]
+    node = np.zeros(len(model), dtype=np.int64)
+    goes_left = np.zeros(len(X), dtype=bool)
+    for depth in range(p.max_depth + 1):
+        sums = _sums(g, members, sizes)
+        number[model, node] = -sums / (sizes + p.reg_lambda) * p.learning_rate
+        if depth == p.max_depth:
+            return
+        f, t = _best_splits(X, g, ordered, sizes, sums, allowed[model], p)
+        split = f >= 0
+        if not split.any():
             return
-        f, t = split
-        mask = X[idx, f] < t
-        feat[k], thr[k] = f, t
-        left[k] = len(feat)
-        node(idx[mask], depth + 1)
-        right[k] = len(feat)
-        node(idx[~mask], depth + 1)
+        feature[model[split], node[split]], number[model[split], node[split]] = f[split], t[split]
+        of = np.repeat(np.arange(len(sizes)), sizes)
+        goes_left[members] = X[members, f[of]] < t[of]
+        ordered = ordered[np.repeat(split, sizes * m)]
+        members, of = members[split[of]], of[split[of]]
+        left = goes_left[members]
+        n_left = np.bincount(of[left], minlength=len(sizes))[split]
+        sizes = np.concatenate([n_left, sizes[split] - n_left])
+        members = np.concatenate([members[left], members[~left]])
+        left = np.repeat(goes_left, m).take(ordered)
+        ordered = np.concatenate([ordered[left], ordered[~left]])
+        model, node = np.tile(model[split], 2), np.concatenate([2 * node[split] + 1, 2 * node[split] + 2])
+
+
+def fit_each(Xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], p: TreeParams) -> BoostedTrees:
+    """One model per pair of `Xs` and `ys`, each fitted on its own rows only."""
+    X, y = np.concatenate(Xs).astype(float), np.concatenate(ys).astype(float)
+    m = X.shape[1]
+    counts = np.array([len(one) for one in ys])
+    base = np.array([np.mean(one) if len(one) else 0.0 for one in ys], dtype=float)
+    model, rows = np.repeat(np.arange(len(ys)), counts), np.arange(len(y))
+    starts = np.cumsum(counts) - counts
+    ordered = np.concatenate([
+        ((np.argsort(one, axis=0, kind="stable") + start) * m + np.arange(m)).T.ravel() for one, start in zip(Xs, starts)])
+    # Random choices depend on the seed and the length of a series, never on what else is in the batch.
+    lengths, length = np.unique(counts, return_inverse=True)
+    draws = [np.random.default_rng(p.seed) for _ in lengths]
+    n_cols = max(1, int(round(p.colsample * m)))
 
-    node(rows, 0)
-    return (np.array(feat), np.array(thr, dtype=float), np.array(left), np.array(right), np.array(value, dtype=float))
+    n_nodes = 2 ** (p.max_depth + 1) - 1
+    feature = np.full((p.n_trees, len(ys), n_nodes), -1, dtype=np.int8)
+    number = np.zeros(feature.shape)
+    pred = base[model]
+    for k in range(p.n_trees):
+        members, order, sizes, allowed = rows, ordered, counts, np.ones((len(ys), m), dtype=bool)
+        if p.subsample < 1.0:
+            drawn = np.ones((len(lengths), lengths.max()), dtype=bool)
+            for i, (rng, n) in enumerate(zip(draws, lengths)):
+                chosen = rng.random(n) < p.subsample
+                drawn[i, :n] = chosen if chosen.any() else True
+            kept = drawn[length[model], rows - starts[model]]
+            members, order, sizes = rows[kept], ordered[np.repeat(kept, m).take(ordered)], np.bincount(model[kept], minlength=len(ys))
+        if n_cols < m:
+            columns = np.zeros((len(lengths), m), dtype=bool)
+            for i, rng in enumerate(draws):
+                columns[i, rng.choice(m, n_cols, replace=False)] = True
+            allowed = columns[length]
+        _grow(X, pred - y, members, order, sizes, allowed, p, feature[k], number[k])
+        pred = pred + _leaf_values(X, feature[k:k + 1], number[k:k + 1], model)[0]
+    return BoostedTrees(base, feature, number)
 
 
 def fit(X: np.ndarray, y: np.ndarray, p: TreeParams) -> BoostedTrees:
-    X = np.asarray(X, dtype=float)
-    y = np.asarray(y, dtype=float)
-    model = BoostedTrees(base=float(y.mean()) if len(y) else 0.0)
-    if len(y) == 0:
-        return model
-    rng = np.random.default_rng(p.seed)
-    n, m = X.shape
-    n_cols = max(1, int(round(p.colsample * m)))
-    pred = np.full(n, model.base)
-    all_rows = np.arange(n)
-    for _ in range(p.n_trees):
-        g = pred - y
-        if p.subsample < 1.0:
-            rows = all_rows[rng.random(n) < p.subsample]
-            if len(rows) == 0:
-                rows = all_rows
-        else:
-            rows = all_rows
-        features = np.sort(rng.choice(m, n_cols, replace=False)) if n_cols < m else np.arange(m)
-        tree = _grow(X, g, rows, features, p)
-        model.trees.append(tree)
-        pred = pred + BoostedTrees(0.0, [tree]).predict(X)
-    return model
+    """The model of a single series."""
+    return fit_each([np.asarray(X, dtype=float)], [np.asarray(y, dtype=float)], p)
