@@ -8,6 +8,10 @@ path the line with the largest line id wins.
 The choice is one `max` over a struct (priority, line id, company, project)
 per (date, item): an ordinary partial aggregate, so a hot item that sits on a
 tenth of all lines is combined map-side instead of landing in one task.
+
+The joins ask for a merge join. Over many snapshot dates, tasks and projects are
+millions of rows in a small compressed file, which Spark would take for a small
+table and gather in the driver to broadcast it.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ def _task_projects(tasks: DataFrame, id_col: str) -> DataFrame:
         tasks.filter(F.col(id_col).isNotNull())
         .select("date", id_col, "project_id")
         .distinct()
+        .hint("merge")
     )
 
 
@@ -35,7 +40,7 @@ def inbound_lines(snap: Snapshots) -> DataFrame:
     lines = snap.inventory_item.dropDuplicates(["date", "inventory_item_id"]).select(
         "date", "inventory_item_id", "item_id", "inventory_id"
     )
-    companies = project_companies(snap.project).filter(F.col("company_id").isNotNull())
+    companies = project_companies(snap.project).filter(F.col("company_id").isNotNull()).hint("merge")
     return (
         lines.join(_task_projects(snap.inventory, "inventory_id"), ["date", "inventory_id"], "inner")
         .join(companies, ["date", "project_id"], "inner")
@@ -51,7 +56,7 @@ def outbound_lines(snap: Snapshots, reaching_only: bool = True) -> DataFrame:
     """Outbound lines with the company they reach (null allowed unless `reaching_only`)."""
     lines = _outbound_line_keys(snap)
     tasks = _task_projects(snap.logistics, "logistics_id")
-    companies = project_companies(snap.project)
+    companies = project_companies(snap.project).hint("merge")
     if reaching_only:
         out = (
             lines.join(tasks, ["date", "logistics_id"], "inner")

@@ -26,6 +26,7 @@ def company_stock(item: DataFrame, ownership: DataFrame) -> DataFrame:
     owners = ownership.filter(F.col("company_id").isNotNull()).select("date", "item_id", "company_id")
     return (
         item_stock(item)
+        .hint("merge")  # never gathered in the driver, like the joins behind `ownership`
         .join(owners, ["date", "item_id"], "inner")
         .groupBy("date", "company_id")
         .agg(F.sum("stock").alias("stock"), F.count("*").alias("item_count"))

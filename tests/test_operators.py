@@ -113,3 +113,8 @@ def test_many_targets_in_one_plan_equal_one_target_at_a_time(spark, sf_small):
         alone = jobs.long_term_task_rate(spark, sf_small, targets=[t])
         part = together.filter(F.col("target_date") == F.lit(dt.date.fromisoformat(t)))
         assert sorted(part.collect()) == sorted(alone.collect())
+
+
+def test_company_stock_gathers_no_table_in_the_driver(spark, sf_tiny):
+    plan = jobs.company_stock(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
