@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 Series = tuple[list[dt.date], np.ndarray]  # month-ends in order, and their values
 
 PARTITIONS_PER_CORE = 3
+SERIES_PER_TASK = 192  # the more series a task holds, the less each of them costs
 SERIES_AT_ONCE = 256  # bounds a task's memory
 LEAD_TIME_MIN_HISTORY = 24
 TURNOVER_MIN_HISTORY = 12
@@ -42,7 +44,7 @@ def round3(x: float) -> float:
     return float(np.rint(x * 1000.0) / 1000.0) + 0.0
 
 
-def spread_groups(series: DataFrame, *keys: str, per_core: int = PARTITIONS_PER_CORE) -> DataFrame:
+def spread_groups(series: DataFrame, *keys: str) -> DataFrame:
     """`series` dealt over every core by `keys`, so that groups are trained in parallel.
 
     The histories are small, so adaptive execution would merge their shuffle
@@ -53,14 +55,21 @@ def spread_groups(series: DataFrame, *keys: str, per_core: int = PARTITIONS_PER_
     """
     spark = series.sparkSession
     ensure_on_workers(spark)
-    return series.repartition(per_core * max(1, spark.sparkContext.defaultParallelism), *keys)
+    return series.repartition(PARTITIONS_PER_CORE * max(1, spark.sparkContext.defaultParallelism), *keys)
 
 
 def packed_series(series: DataFrame, min_history: int, *keys: str) -> DataFrame:
-    """One row per group of `keys` with at least `min_history` points: the keys, `dates` and `values` in date order."""
+    """One row per group of `keys` with at least `min_history` points: the keys, `dates` and `values` in date order.
+
+    The number of partitions follows the number of series. The cores that the session knows of are no measure for it:
+    they are few while executors are still joining.
+    """
+    spark = series.sparkSession
+    ensure_on_workers(spark)
+    trained = series.groupBy(*keys).agg(F.count("*").alias("points")).filter(F.col("points") >= min_history).count()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(trained / SERIES_PER_TASK))
     points = F.array_sort(F.collect_list(F.struct("snapshotDate", "value"))).alias("points")
-    # One partition per core: the more series a task holds, the less each of them costs.
-    return spread_groups(series, *keys, per_core=1).groupBy(*keys).agg(points).filter(F.size("points") >= min_history).select(
+    return series.repartition(tasks, *keys).groupBy(*keys).agg(points).filter(F.size("points") >= min_history).select(
         *keys, F.col("points.snapshotDate").alias("dates"), F.col("points.value").alias("values"))
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from opskpi.operators import trees
+from opskpi.operators import forecast, trees
 
 
 @pytest.mark.parametrize("params", [trees.LEAD_TIME_TREES, trees.TURNOVER_RESIDUAL_TREES])
@@ -18,3 +19,12 @@ def test_a_model_never_depends_on_the_rest_of_its_batch(params):
     for k, (X, y) in enumerate(zip(Xs, ys)):
         assert (together.predict(asked, k) == trees.fit(X, y, params).predict(asked)).all()
     assert together.predict(Xs[1], 1) == pytest.approx(ys[1], rel=0.5)
+
+
+def test_many_series_are_dealt_over_more_tasks_than_the_session_has_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    companies = cores * forecast.SERIES_PER_TASK * 3
+    months = F.explode(F.sequence(F.lit("2024-01-31").cast("date"), F.lit("2024-03-31").cast("date"), F.expr("interval 1 month")))
+    series = spark.range(companies).select(F.col("id").alias("companyId"), months.alias("snapshotDate"), F.lit(1.0).alias("value"))
+    sizes = forecast.packed_series(series, 3, "companyId").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= 3 * cores and max(r["count"] for r in sizes) < 2 * forecast.SERIES_PER_TASK
