@@ -53,3 +53,17 @@ def test_the_rows_are_the_given_tables(spark, data_root, folder):
         given, found = read_table(spark, data_dir, table).select(*columns), split.filter(split.table_name == table).select(*columns)
         assert Counter(map(repr, given.collect())) == Counter(map(repr, found.collect())), table
     split.unpersist()
+
+
+def test_the_split_is_returned_without_reading_every_companys_files(spark, work_dir):
+    projects = spark.range(3).selectExpr("id as project_id", "nullif(id, 0) as tenant_id")
+    split = write_split({"project": projects}, work_dir)
+    assert sorted((r.project_id, r.tenant_id) for r in split.collect()) == [(0, None), (1, 1), (2, 2)]
+    assert not [f for f in split.inputFiles() if "tenant_id=" in f]
+    assert {(r.project_id, r.tenant_id) for r in spark.read.parquet(f"{work_dir}/project/assigned").collect()} == {(1, 1), (2, 2)}
+
+
+def test_the_files_of_a_small_table_are_written_by_several_tasks(spark, work_dir):
+    write_split({"project": spark.range(1, 41).selectExpr("id as project_id", "id as tenant_id").coalesce(1)}, work_dir)
+    tasks = {f.name.split("-")[1] for f in Path(work_dir).glob("project/assigned/*/*.parquet")}
+    assert len(tasks) > 1
