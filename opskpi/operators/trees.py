@@ -71,79 +71,108 @@ def _leaf_values(X: np.ndarray, feature: np.ndarray, number: np.ndarray, model:
 
 def _sums(g: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The sum of `g` over each node's members; nodes of equal size are summed together."""
-    starts = np.cumsum(sizes) - sizes
-    out = np.zeros(len(sizes))
-    for size in np.unique(sizes):
-        nodes = np.flatnonzero(sizes == size)
-        out[nodes] = g[members[starts[nodes][:, None] + np.arange(size)]].sum(axis=1)
+    g, out = g.take(members), np.empty(len(sizes))
+    by_size = np.argsort(sizes, kind="stable")
+    starts = (np.cumsum(sizes) - sizes)[by_size, None]
+    counts = np.bincount(sizes)
+    place, first = np.arange(len(counts)), 0
+    for size in np.flatnonzero(counts).tolist():
+        alike = slice(first, first + int(counts[size]))
+        out[by_size[alike]] = np.add.reduce(g.take(starts[alike] + place[:size]), axis=1)
+        first = alike.stop
     return out
 
 
-def _best_splits(X, g, ordered, sizes, sums, allowed, p: TreeParams):
+def _ordered(Xs: Sequence[np.ndarray]) -> tuple[np.ndarray, int]:
+    """Series by series and feature by feature, the rows from least to greatest value, and the bits that tell the row.
+
+    The bits above them hold the rank of the value, equal for equal values.
+    """
+    bits = sum(len(X) for X in Xs).bit_length()
+    out, start = [], 0
+    for X in Xs:
+        rows = np.argsort(X, axis=0, kind="stable")
+        values = np.take_along_axis(X, rows, axis=0)
+        ranks = np.cumsum(np.vstack([np.zeros((min(1, len(X)), X.shape[1]), dtype=bool), values[1:] > values[:-1]]), axis=0)
+        out.append(((ranks << bits) + rows + start).T.ravel())
+        start += len(X)
+    return np.concatenate(out), (1 << bits) - 1
+
+
+def _best_splits(X, g, ordered, row_bits, sizes, sums, allowed, p: TreeParams):
     """Feature (-1 without a gain) and threshold of each node's best split.
 
-    `ordered` holds, node by node and feature by feature, the places of the node's values in X, from least to greatest.
+    `X` has a line per feature. `ordered` holds the entries of `_ordered`, node by node.
+    The nodes lie along the last axis of the large arrays, so that NumPy runs over long stretches of memory.
     """
-    m = X.shape[1]
-    X, g = X.ravel(), np.repeat(g, m)
+    m = len(X)
     starts = m * (np.cumsum(sizes) - sizes)
     feature, threshold = np.full(len(sizes), -1), np.zeros(len(sizes))
-    columns = np.arange(m)
+    columns = np.arange(m)[:, None]
     classes = np.where(sizes < 2, 0, np.ceil(np.log2(np.maximum(sizes, 2))))  # nodes of similar size are padded to one length
     for c in np.unique(classes[classes > 0]):
         nodes = np.flatnonzero(classes == c)
-        n, G = sizes[nodes][:, None, None], sums[nodes][:, None, None]
-        place = np.arange(n.max())[:, None]
-        cells = ordered.take((starts[nodes][:, None, None] + n * columns) + place, mode="clip")
-        xs = X.take(cells)
-        gl = np.cumsum(g.take(cells), axis=1)[:, :-1]
+        n, G = sizes[nodes], sums[nodes]
+        place = np.arange(n.max())[:, None, None]
+        ranks = ordered.take((starts[nodes] + n * columns) + np.minimum(place, n - 1), mode="clip")  # the last entry fills up
+        rows = ranks & row_bits
+        ranks -= rows
+        possible = ranks[1:] > ranks[:-1]
+        if not allowed.all():
+            possible &= allowed[nodes].T
+        gl = g.take(rows, mode="clip")
+        for before, here in zip(gl, gl[1:]):
+            here += before
+        gl = gl[:-1]
         hl = place[1:].astype(float)
         hr = n - hl
-        allowed_here = (hl >= p.min_child_weight) & (hr >= max(1.0, p.min_child_weight)) & allowed[nodes][:, None]
-        gain, gr = gl * gl, G - gl
+        if p.min_child_weight > 1:
+            possible &= (hl >= p.min_child_weight) & (hr >= p.min_child_weight)
+        gr = G - gl
+        gain = np.multiply(gl, gl, out=gl)
         gain /= hl + p.reg_lambda
         gr *= gr
         gr /= np.maximum(hr, 1.0) + p.reg_lambda
         gain += gr
         gain -= G * G / (n + p.reg_lambda)
-        gain[~((xs[:, 1:] > xs[:, :-1]) & allowed_here)] = -np.inf
-        gain = gain.reshape(len(nodes), -1)
-        best = gain.argmax(axis=1)
+        gain *= possible
+        gain = gain.reshape(-1, len(nodes))
+        best = gain.argmax(axis=0)
         each = np.arange(len(nodes))
         i, j = np.divmod(best, m)
-        found = np.isfinite(gain[each, best]) & (gain[each, best] > 1e-12)
+        found = np.isfinite(gain[best, each]) & (gain[best, each] > 1e-12)
         feature[nodes] = np.where(found, j, -1)
-        threshold[nodes] = np.where(found, 0.5 * (xs[each, i, j] + xs[each, i + 1, j]), 0.0)
+        threshold[nodes] = np.where(found, 0.5 * (X[j, rows[i, j, each]] + X[j, rows[i + 1, j, each]]), 0.0)
     return feature, threshold
 
 
-def _grow(X, g, members, ordered, sizes, allowed, p: TreeParams, feature: np.ndarray, number: np.ndarray) -> None:
-    """Fill in one tree per model. `members` holds each model's rows, `ordered` is that of `_best_splits`."""
-    m = X.shape[1]
+def _grow(X, g, members, ordered, row_bits, sizes, allowed, p: TreeParams, feature: np.ndarray, number: np.ndarray) -> None:
+    """Fill in one tree per model. `members` holds each model's rows, `X`, `ordered` and `row_bits` are those of `_best_splits`."""
+    m = len(X)
     model = np.flatnonzero(sizes)
     sizes = sizes[model]
     node = np.zeros(len(model), dtype=np.int64)
-    goes_left = np.zeros(len(X), dtype=bool)
+    goes_left = np.zeros(X.shape[1], dtype=bool)
     for depth in range(p.max_depth + 1):
         sums = _sums(g, members, sizes)
         number[model, node] = -sums / (sizes + p.reg_lambda) * p.learning_rate
         if depth == p.max_depth:
             return
-        f, t = _best_splits(X, g, ordered, sizes, sums, allowed[model], p)
+        f, t = _best_splits(X, g, ordered, row_bits, sizes, sums, allowed[model], p)
         split = f >= 0
         if not split.any():
             return
         feature[model[split], node[split]], number[model[split], node[split]] = f[split], t[split]
         of = np.repeat(np.arange(len(sizes)), sizes)
-        goes_left[members] = X[members, f[of]] < t[of]
-        ordered = ordered[np.repeat(split, sizes * m)]
+        goes_left[members] = X[f[of], members] < t[of]
+        if depth + 1 < p.max_depth:
+            left, kept = goes_left.take(ordered & row_bits, mode="clip"), np.repeat(split, sizes * m)
+            ordered = ordered.take(np.concatenate([np.flatnonzero(left & kept), np.flatnonzero(~left & kept)]), mode="clip")
         members, of = members[split[of]], of[split[of]]
         left = goes_left[members]
         n_left = np.bincount(of[left], minlength=len(sizes))[split]
         sizes = np.concatenate([n_left, sizes[split] - n_left])
         members = np.concatenate([members[left], members[~left]])
-        left = np.repeat(goes_left, m).take(ordered)
-        ordered = np.concatenate([ordered[left], ordered[~left]])
         model, node = np.tile(model[split], 2), np.concatenate([2 * node[split] + 1, 2 * node[split] + 2])
 
 
@@ -155,8 +184,8 @@ def fit_each(Xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], p: TreeParams)
     base = np.array([np.mean(one) if len(one) else 0.0 for one in ys], dtype=float)
     model, rows = np.repeat(np.arange(len(ys)), counts), np.arange(len(y))
     starts = np.cumsum(counts) - counts
-    ordered = np.concatenate([
-        ((np.argsort(one, axis=0, kind="stable") + start) * m + np.arange(m)).T.ravel() for one, start in zip(Xs, starts)])
+    ordered, row_bits = _ordered(Xs)
+    by_feature = np.ascontiguousarray(X.T)
     # Random choices depend on the seed and the length of a series, never on what else is in the batch.
     lengths, length = np.unique(counts, return_inverse=True)
     draws = [np.random.default_rng(p.seed) for _ in lengths]
@@ -174,13 +203,13 @@ def fit_each(Xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], p: TreeParams)
                 chosen = rng.random(n) < p.subsample
                 drawn[i, :n] = chosen if chosen.any() else True
             kept = drawn[length[model], rows - starts[model]]
-            members, order, sizes = rows[kept], ordered[np.repeat(kept, m).take(ordered)], np.bincount(model[kept], minlength=len(ys))
+            members, order, sizes = rows[kept], ordered.take(np.flatnonzero(kept.take(ordered & row_bits))), np.bincount(model[kept], minlength=len(ys))
         if n_cols < m:
             columns = np.zeros((len(lengths), m), dtype=bool)
             for i, rng in enumerate(draws):
                 columns[i, rng.choice(m, n_cols, replace=False)] = True
             allowed = columns[length]
-        _grow(X, pred - y, members, order, sizes, allowed, p, feature[k], number[k])
+        _grow(by_feature, pred - y, members, order, row_bits, sizes, allowed, p, feature[k], number[k])
         pred = pred + _leaf_values(X, feature[k:k + 1], number[k:k + 1], model)[0]
     return BoostedTrees(base, feature, number)
 

@@ -21,6 +21,18 @@ def test_a_model_never_depends_on_the_rest_of_its_batch(params):
     assert together.predict(Xs[1], 1) == pytest.approx(ys[1], rel=0.5)
 
 
+def test_rows_with_equal_features_share_a_leaf_and_leaves_hold_the_least_weight():
+    rng = np.random.default_rng(7)
+    X, y = rng.integers(0, 4, (60, 2)).astype(float), rng.normal(size=60)
+    model = trees.fit_each([X], [y], trees.TreeParams(n_trees=1, learning_rate=1.0, reg_lambda=0.0, min_child_weight=5.0))
+    predicted = model.predict(X)
+    for value in np.unique(predicted):
+        leaf = predicted == value
+        assert leaf.sum() >= 5 and value == pytest.approx(y[leaf].mean())
+        assert not (X[leaf][:, None] == X[~leaf][None]).all(axis=2).any()
+    assert len(np.unique(predicted)) > 4
+
+
 def test_many_series_are_dealt_over_more_tasks_than_the_session_has_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     companies = cores * forecast.SERIES_PER_TASK * 3
