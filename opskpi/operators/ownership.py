@@ -7,7 +7,9 @@ path the line with the largest line id wins.
 
 The choice is one `max` over a struct (priority, line id, company, project)
 per (date, item): an ordinary partial aggregate, so a hot item that sits on a
-tenth of all lines is combined map-side instead of landing in one task.
+tenth of all lines is combined map-side instead of landing in one task. Repeated
+lines never change a `max`, so they stay in. Tasks find their company first: the
+lines, far more than the tasks, are then shuffled once.
 
 The joins ask for a merge join. Over many snapshot dates, tasks and projects are
 millions of rows in a small compressed file, which Spark would take for a small
@@ -31,40 +33,34 @@ def _task_projects(tasks: DataFrame, id_col: str) -> DataFrame:
         tasks.filter(F.col(id_col).isNotNull())
         .select("date", id_col, "project_id")
         .distinct()
-        .hint("merge")
     )
 
 
+def _task_companies(tasks: DataFrame, id_col: str, project: DataFrame) -> DataFrame:
+    """(date, task id, project_id, company_id) for tasks that reach a company."""
+    companies = project_companies(project).filter(F.col("company_id").isNotNull())
+    return _task_projects(tasks, id_col).join(companies.hint("merge"), ["date", "project_id"], "inner").hint("merge")
+
+
 def inbound_lines(snap: Snapshots) -> DataFrame:
     """Inbound lines that reach a company: (date, item_id, line_id, company_id, project_id)."""
     lines = snap.inventory_item.dropDuplicates(["date", "inventory_item_id"]).select(
         "date", "inventory_item_id", "item_id", "inventory_id"
     )
-    companies = project_companies(snap.project).filter(F.col("company_id").isNotNull()).hint("merge")
-    return (
-        lines.join(_task_projects(snap.inventory, "inventory_id"), ["date", "inventory_id"], "inner")
-        .join(companies, ["date", "project_id"], "inner")
-        .select("date", "item_id", F.col("inventory_item_id").alias("line_id"), "company_id", "project_id")
-    )
-
-
-def _outbound_line_keys(snap: Snapshots) -> DataFrame:
-    return snap.logistics_item.select("date", "logistics_item_id", "item_id", "logistics_id").distinct()
+    tasks = _task_companies(snap.inventory, "inventory_id", snap.project)
+    return lines.join(tasks, ["date", "inventory_id"], "inner").select(
+        "date", "item_id", F.col("inventory_item_id").alias("line_id"), "company_id", "project_id")
 
 
 def outbound_lines(snap: Snapshots, reaching_only: bool = True) -> DataFrame:
     """Outbound lines with the company they reach (null allowed unless `reaching_only`)."""
-    lines = _outbound_line_keys(snap)
-    tasks = _task_projects(snap.logistics, "logistics_id")
-    companies = project_companies(snap.project).hint("merge")
+    lines = snap.logistics_item.select("date", "logistics_item_id", "item_id", "logistics_id")
     if reaching_only:
-        out = (
-            lines.join(tasks, ["date", "logistics_id"], "inner")
-            .join(companies.filter(F.col("company_id").isNotNull()), ["date", "project_id"], "inner")
-        )
+        out = lines.join(_task_companies(snap.logistics, "logistics_id", snap.project), ["date", "logistics_id"], "inner")
     else:
-        with_task = left_lookup(lines, tasks, ["date", "logistics_id"], "logistics_id")
-        out = left_lookup(with_task, companies, ["date", "project_id"], "project_id")
+        companies = project_companies(snap.project).hint("merge")
+        tasks = left_lookup(_task_projects(snap.logistics, "logistics_id"), companies, ["date", "project_id"], "project_id")
+        out = left_lookup(lines, tasks.hint("merge"), ["date", "logistics_id"], "logistics_id")
     return out.select("date", "item_id", F.col("logistics_item_id").alias("line_id"), "company_id", "project_id")
 
 

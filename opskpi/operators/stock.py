@@ -39,17 +39,17 @@ def line_quantities(logistics_item: DataFrame, ownership: DataFrame, hot_items:
     quantity is the largest cumulative count among the line's rows that day
     (null as 0). Lines are attributed to their item's owner; the join on
     item_id is salted because one item can sit on a large share of lines.
+    The result is dealt by company and line, so that dates can be compared without another shuffle.
     """
-    per_line = logistics_item.groupBy("date", "logistics_item_id", "item_id").agg(
-        F.max("logistics_processed_quantity").alias("quantity")
-    )
+    per_line = logistics_item.select("date", "logistics_item_id", "item_id", F.col("logistics_processed_quantity").alias("quantity"))
     owners = ownership.filter(F.col("company_id").isNotNull()).select("date", "item_id", "company_id")
     if hot_items is None:
         hot_items = hot_keys(logistics_item, "item_id")
     joined = salted_join(
         per_line, owners, ["date", "item_id"], "inner", hot_on="item_id", spread_by="logistics_item_id", hot=hot_items
     )
-    return joined.groupBy("date", "company_id", "logistics_item_id").agg(
+    dealt = joined.select("date", "company_id", "logistics_item_id", "quantity").repartition("company_id", "logistics_item_id")
+    return dealt.groupBy("date", "company_id", "logistics_item_id").agg(
         F.coalesce(F.max("quantity"), F.lit(0.0)).alias("quantity")
     )
 
