@@ -5,8 +5,8 @@ Landing layout (one folder per table, partitioned by snapshot day):
     landing/<table>/date=<YYYY-MM-DD>/       Parquet files of the six snapshot tables
     landing/_arrivals/*.json                 one file {"date": "YYYY-MM-DD"} per day, written last
 
-The stream reads `_arrivals` one file per trigger, so days are handled in the
-order they arrive. For each arrived day T whose own and month-start snapshots
+The stream reads `_arrivals` in the order the files arrive. Days that arrive one by one are handled one by one;
+of a backlog, up to DATES_PER_COMMIT days share a plan, which reads their common month-ends once. For each arrived day T whose own and month-start snapshots
 have landed in every table, `foreachBatch` computes the figures of T from the landed
 tables (a batch read that opens only the days T needs) and writes them to the output
 table with dynamic partition overwrite. A day that arrives before its month start waits
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from opskpi.operators.calendar import missing_inputs
-from opskpi.plans.backfill import FIGURES_SCHEMA, PROGRESS_SCHEMA, read_or_empty, write_figures
+from opskpi.plans.backfill import DATES_PER_COMMIT, FIGURES_SCHEMA, PROGRESS_SCHEMA, read_or_empty, write_figures
 from opskpi.plans.context import KpiRun
 from opskpi.plans.report import FIGURE_COLUMNS, kpi_figures
 from opskpi.sources.snapshots import SNAPSHOT_TABLES, as_dates, table_schema
@@ -64,10 +64,12 @@ def _handle_days(landing_dir: str, output_dir: str) -> Callable[[SparkSession, l
 
 
 def on_arrival(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-               handle: Callable[[SparkSession, list[dt.date]], None], available_now: bool = True) -> StreamingQuery:
+               handle: Callable[[SparkSession, list[dt.date]], None], available_now: bool = True,
+               days_at_once: int = 1) -> StreamingQuery:
     """Call `handle` with each day that lands, in order; with `available_now` stop once every landed day is handled.
 
-    After a stop, the day under way is handled again, so `handle` must be repeatable.
+    Of a backlog, `handle` gets up to `days_at_once` days together. After a stop, the days under way are handled
+    again, so `handle` must be repeatable.
     """
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = as_dates(r["date"] for r in batch.select("date").distinct().collect() if r["date"])
@@ -75,7 +77,7 @@ def on_arrival(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
             handle(batch.sparkSession, arrived)
 
     arrivals = (
-        spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", 1)
+        spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", days_at_once)
         .json(f"{landing_dir}/{ARRIVALS}")
     )
     writer = arrivals.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint_dir)
@@ -86,7 +88,7 @@ def on_arrival(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
 def start(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream; with `available_now` it stops once every landed day is handled."""
-    return on_arrival(spark, landing_dir, checkpoint_dir, _handle_days(landing_dir, output_dir), available_now)
+    return on_arrival(spark, landing_dir, checkpoint_dir, _handle_days(landing_dir, output_dir), available_now, DATES_PER_COMMIT)
 
 
 def read_output(spark: SparkSession, output_dir: str) -> DataFrame:
