@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -59,6 +60,9 @@ def test_ownership_prefers_inbound_then_the_largest_line(spark):
     # Turnover's variant: the last outbound line (202) reaches no company, so item 6 is unowned.
     turnover = {r.item_id: r.company_id for r in item_ownership_turnover(snap).collect()}
     assert turnover == {5: 200, 6: None}
+    for owners in (item_ownership(snap), item_ownership_turnover(snap)):
+        plan = owners._jdf.queryExecution().optimizedPlan().toString()
+        assert not re.search(r"Aggregate \[[^]]*logistics_item_id", plan), "outbound lines need no shuffle to drop repeats"
 
 
 def test_cohorts_add_up_to_the_completion_rates(spark, sf_small):
