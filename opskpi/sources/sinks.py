@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FILE_TASKS_PER_CORE = 3
 REPORT_PATH = "daily-report/company-%d/report_%s.json"
 
 
@@ -48,5 +49,9 @@ def _writer(output_dir: str):
 
 
 def write_report_files(payloads: DataFrame, output_dir: str) -> None:
-    """Write every payload to `output_dir`/path from the executors."""
-    payloads.select("path", "payload").foreachPartition(_writer(output_dir))
+    """Write every payload to `output_dir`/path from the executors.
+
+    The reports are few bytes but many files, so they are dealt over the cores: adaptive execution would leave them to one task.
+    """
+    tasks = FILE_TASKS_PER_CORE * max(1, payloads.sparkSession.sparkContext.defaultParallelism)
+    payloads.select("path", "payload").repartition(tasks, "path").foreachPartition(_writer(output_dir))

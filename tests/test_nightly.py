@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-import shutil
 from pathlib import Path
 
 import pytest
@@ -33,8 +32,10 @@ def test_a_night_without_its_snapshot_fails(spark, sf_tiny, work_dir):
 
 def test_results_equal_the_report_files_and_reruns_replace_them(spark, sf_tiny, work_dir, caplog):
     data, out = f"{work_dir}/data", f"{work_dir}/out"
-    shutil.copytree(sf_tiny, data, ignore=shutil.ignore_patterns("turnover_history.parquet"))
-    Path(data).chmod(0o755)  # the given tables may lie in a read-only folder
+    Path(data).mkdir()  # a copy of the given folder would take over that it is read-only
+    for table in Path(sf_tiny).iterdir():
+        if table.name != "turnover_history.parquet":
+            Path(data, table.name).symlink_to(table)
     hopeless = [(900_001, month_end(dt.date(2024, 1, 31), k).isoformat(), 1e300 if k % 5 else -1e300 + 2e300 * (k % 2)) for k in range(14)]
     history = spark.read.parquet(f"{sf_tiny}/turnover_history.parquet")
     history.unionByName(spark.createDataFrame(hopeless, history.schema)).coalesce(1).write.parquet(f"{data}/turnover_history.parquet")

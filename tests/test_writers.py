@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from opskpi import jobs
+from opskpi.sources import sinks
 
 
 def test_report_files_land_per_company_and_reruns_replace_them(spark, sf_tiny, work_dir):
@@ -26,6 +27,21 @@ def test_report_files_land_per_company_and_reruns_replace_them(spark, sf_tiny, w
     assert not list(Path(work_dir).rglob("*.tmp"))
 
 
+def test_report_files_are_written_by_many_tasks(spark, work_dir, monkeypatch):
+    def note_task(output_dir):
+        def write(rows):
+            from pyspark import TaskContext
+
+            if list(rows):
+                Path(output_dir, str(TaskContext.get().partitionId())).touch()
+        return write
+
+    monkeypatch.setattr(sinks, "_writer", note_task)
+    reports = spark.range(200).coalesce(1).select(F.format_string("company-%d", "id").alias("path"), F.lit("{}").alias("payload"))
+    sinks.write_report_files(reports, work_dir)
+    assert len(list(Path(work_dir).iterdir())) >= spark.sparkContext.defaultParallelism
+
+
 def test_backfill_equals_single_date_runs_and_resumes(spark, sf_tiny, work_dir):
     first = ["2026-01-15"]
     jobs.kpi_backfill(spark, sf_tiny, output_dir=work_dir, targets=first)
