@@ -114,9 +114,11 @@ def feature_matrix(months: np.ndarray, y: np.ndarray) -> np.ndarray:
         if k < n:
             out[k:, c] = y[:-k]
     for c, w in enumerate(ROLLS, start=3 + len(LAGS)):
-        for t in range(1, n):
-            out[t, c] = y[max(0, t - w):t].mean()
-    for c, w in enumerate(ROLLS, start=3 + len(LAGS) + len(ROLLS)):
-        for t in range(2, n):
-            out[t, c] = y[max(0, t - w):t].std(ddof=1)
+        for t in range(1, min(w, n)):
+            out[t, c] = y[:t].mean()
+            if t > 1:
+                out[t, c + len(ROLLS)] = y[:t].std(ddof=1)
+        if w < n:
+            windows = np.lib.stride_tricks.sliding_window_view(y, w)[:-1]
+            out[w:, c], out[w:, c + len(ROLLS)] = windows.mean(axis=1), windows.std(axis=1, ddof=1)
     return out

@@ -56,6 +56,22 @@ def test_month_end_snap_moves_mid_month_and_floors(spark):
     assert got == {(1, dt.date(2025, 1, 31)): 2.0, (1, dt.date(2025, 2, 28)): 3.0, (1, dt.date(2025, 3, 31)): 0.0}
 
 
+def test_trailing_windows_of_a_long_series_are_computed_together():
+    class Counted(np.ndarray):
+        calls = 0
+
+        def mean(self, *args, **kwargs):
+            Counted.calls += 1
+            return np.asarray(self).mean(*args, **kwargs)
+
+    def calls(months: int) -> int:
+        before = Counted.calls
+        series.feature_matrix(np.ones(months), np.arange(months, dtype=float).view(Counted))
+        return Counted.calls - before
+
+    assert calls(60) == calls(20)
+
+
 def test_features_match_numpy_brute_force(spark):
     rng = np.random.default_rng(7)
     dates = _month_ends(dt.date(2023, 1, 31), 20)
