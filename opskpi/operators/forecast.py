@@ -29,8 +29,8 @@ log = logging.getLogger(__name__)
 Series = tuple[list[dt.date], np.ndarray]  # month-ends in order, and their values
 
 PARTITIONS_PER_CORE = 3
-SERIES_PER_TASK = 192  # the more series a task holds, the less each of them costs
-SERIES_AT_ONCE = 256  # bounds a task's memory
+SERIES_PER_TASK = 768  # the more series a task holds, the less each of them costs
+SERIES_AT_ONCE = 1024  # bounds a task's memory: their trees take about 300 MB
 LEAD_TIME_MIN_HISTORY = 24
 TURNOVER_MIN_HISTORY = 12
 TURNOVER_HORIZON_MIN_HISTORY = 24
@@ -74,11 +74,15 @@ def packed_series(series: DataFrame, min_history: int, *keys: str) -> DataFrame:
 
 
 def for_each_batch(packed: DataFrame, fn: Callable[[list, list[Series]], list[tuple]], schema: T.StructType) -> DataFrame:
-    """The rows that `fn` makes of the first keys and the series of `SERIES_AT_ONCE` rows of `packed` at a time."""
+    """The rows that `fn` makes of the first keys and the series of up to `SERIES_AT_ONCE` rows of `packed` at a time.
+
+    The batches of a task are of about equal size, since series in a small batch cost several times as much.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in frames:
-            for k in range(0, len(pdf), SERIES_AT_ONCE):
-                part = pdf.iloc[k:k + SERIES_AT_ONCE]
+            size = math.ceil(len(pdf) / max(1, math.ceil(len(pdf) / SERIES_AT_ONCE)))
+            for k in range(0, len(pdf), max(1, size)):
+                part = pdf.iloc[k:k + size]
                 series = [(list(d), np.array(v, dtype=float)) for d, v in zip(part["dates"], part["values"])]
                 yield pd.DataFrame(fn([int(c) for c in part["companyId"]], series), columns=schema.names)
     return packed.mapInPandas(run, schema)

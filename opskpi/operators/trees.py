@@ -99,77 +99,92 @@ def _ordered(Xs: Sequence[np.ndarray]) -> tuple[np.ndarray, int]:
     return np.concatenate(out), (1 << bits) - 1
 
 
-def _best_splits(X, g, ordered, row_bits, sizes, sums, allowed, p: TreeParams):
+def _best_splits(X, g, ordered, row_bits, sizes, sums, columns, p: TreeParams):
     """Feature (-1 without a gain) and threshold of each node's best split.
 
-    `X` has a line per feature. `ordered` holds the entries of `_ordered`, node by node.
-    The nodes lie along the last axis of the large arrays, so that NumPy runs over long stretches of memory.
+    `X` has a line per feature, `columns` each node's features. `ordered` holds the entries of `_ordered`, node by node.
+    The search goes through all nodes at once, from their least rows to their greatest. Larger nodes come first, so that
+    those with a row left are always a stretch at the start and nothing is padded.
     """
-    m = len(X)
-    starts = m * (np.cumsum(sizes) - sizes)
+    m = columns.shape[1]
     feature, threshold = np.full(len(sizes), -1), np.zeros(len(sizes))
-    columns = np.arange(m)[:, None]
-    classes = np.where(sizes < 2, 0, np.ceil(np.log2(np.maximum(sizes, 2))))  # nodes of similar size are padded to one length
-    for c in np.unique(classes[classes > 0]):
-        nodes = np.flatnonzero(classes == c)
-        n, G = sizes[nodes], sums[nodes]
-        place = np.arange(n.max())[:, None, None]
-        ranks = ordered.take((starts[nodes] + n * columns) + np.minimum(place, n - 1), mode="clip")  # the last entry fills up
-        rows = ranks & row_bits
-        ranks -= rows
-        possible = ranks[1:] > ranks[:-1]
-        if not allowed.all():
-            possible &= allowed[nodes].T
-        gl = g.take(rows, mode="clip")
-        for before, here in zip(gl, gl[1:]):
-            here += before
-        gl = gl[:-1]
-        hl = place[1:].astype(float)
-        hr = n - hl
+    nodes = np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]
+    if not len(nodes):
+        return feature, threshold
+    n, G = sizes[nodes], sums[nodes]
+    first = (m * (np.cumsum(sizes) - sizes)[nodes, None] + n[:, None] * np.arange(m)).ravel()
+    longest = int(n[0])
+    widths = m * (len(n) - np.cumsum(np.bincount(n)))  # by place: the entries of all nodes that have a row there
+    starts = np.cumsum(widths) - widths
+    cuts = [slice(start, start + width) for start, width in zip(starts.tolist(), widths[:longest].tolist())]
+    entries = np.empty(int(widths.sum()), dtype=np.int64)
+    for place, cut in enumerate(cuts):
+        np.add(first[:cut.stop - cut.start], place, out=entries[cut])
+    entries = ordered.take(entries, mode="clip")
+    g = g.take(entries & row_bits, mode="clip")
+    highest = entries | row_bits
+    G_each, hr = np.repeat(G, m), np.repeat(n + p.reg_lambda, m)
+    gain, possible = np.empty(len(entries)), np.empty(len(entries), dtype=bool)
+    gl, gr = np.zeros(len(first)), np.empty(len(first))
+    for hl, (before, cut) in enumerate(zip(cuts, cuts[1:]), start=1):
+        width = cut.stop - cut.start
+        before = slice(before.start, before.start + width)
+        gl, gr, hr, here = gl[:width], gr[:width], hr[:width], gain[cut]
+        gl += g[before]
+        np.greater(entries[cut], highest[before], out=possible[cut])
+        hr -= 1.0
         if p.min_child_weight > 1:
-            possible &= (hl >= p.min_child_weight) & (hr >= p.min_child_weight)
-        gr = G - gl
-        gain = np.multiply(gl, gl, out=gl)
-        gain /= hl + p.reg_lambda
+            possible[cut] &= (hl >= p.min_child_weight) & (hr >= p.min_child_weight + p.reg_lambda)
+        np.subtract(G_each[:width], gl, out=gr)
         gr *= gr
-        gr /= np.maximum(hr, 1.0) + p.reg_lambda
-        gain += gr
-        gain -= G * G / (n + p.reg_lambda)
-        gain *= possible
-        gain = gain.reshape(-1, len(nodes))
-        best = gain.argmax(axis=0)
-        each = np.arange(len(nodes))
-        i, j = np.divmod(best, m)
-        found = np.isfinite(gain[best, each]) & (gain[best, each] > 1e-12)
-        feature[nodes] = np.where(found, j, -1)
-        threshold[nodes] = np.where(found, 0.5 * (X[j, rows[i, j, each]] + X[j, rows[i + 1, j, each]]), 0.0)
+        gr /= hr
+        np.multiply(gl, gl, out=here)
+        here /= hl + p.reg_lambda
+        here += gr
+    candidates = slice(cuts[1].start, None)
+    np.copyto(gain[candidates], -np.inf, where=~possible[candidates])
+    by_node = gain.reshape(-1, m)
+    best_feature = by_node[cuts[1].start // m:, 0].copy()
+    for j in range(1, m):
+        np.maximum(best_feature, by_node[cuts[1].start // m:, j], out=best_feature)
+    at = np.full((longest - 1, len(nodes)), -np.inf)
+    at[np.arange(1, longest)[:, None] < n] = best_feature
+    whole = G * G / (n + p.reg_lambda)
+    at -= whole
+    hl = at.argmax(axis=0) + 1
+    each = np.arange(len(nodes))
+    gains = by_node[starts[hl] // m + each] - whole[:, None]
+    j = gains.argmax(axis=1)
+    found = np.isfinite(gains[each, j]) & (gains[each, j] > 1e-12)
+    nodes, j, right = nodes[found], j[found], (first.reshape(-1, m)[each, j] + hl)[found]
+    feature[nodes] = f = columns[nodes, j]
+    threshold[nodes] = 0.5 * (X[f, ordered[right - 1] & row_bits] + X[f, ordered[right] & row_bits])
     return feature, threshold
 
 
-def _grow(X, g, members, ordered, row_bits, sizes, allowed, p: TreeParams, feature: np.ndarray, number: np.ndarray) -> None:
+def _grow(X, g, members, ordered, row_bits, sizes, columns, p: TreeParams, feature: np.ndarray, number: np.ndarray) -> None:
     """Fill in one tree per model. `members` holds each model's rows, `X`, `ordered` and `row_bits` are those of `_best_splits`."""
-    m = len(X)
     model = np.flatnonzero(sizes)
     sizes = sizes[model]
     node = np.zeros(len(model), dtype=np.int64)
-    goes_left = np.zeros(X.shape[1], dtype=bool)
+    side = np.zeros(X.shape[1], dtype=np.int8)  # of each row: 1 left, 2 right, 0 in a leaf
     for depth in range(p.max_depth + 1):
         sums = _sums(g, members, sizes)
         number[model, node] = -sums / (sizes + p.reg_lambda) * p.learning_rate
         if depth == p.max_depth:
             return
-        f, t = _best_splits(X, g, ordered, row_bits, sizes, sums, allowed[model], p)
+        f, t = _best_splits(X, g, ordered, row_bits, sizes, sums, columns[model], p)
         split = f >= 0
         if not split.any():
             return
         feature[model[split], node[split]], number[model[split], node[split]] = f[split], t[split]
         of = np.repeat(np.arange(len(sizes)), sizes)
-        goes_left[members] = X[f[of], members] < t[of]
+        side[members] = np.where(X[f[of], members] < t[of], 1, 2) * split[of]
         if depth + 1 < p.max_depth:
-            left, kept = goes_left.take(ordered & row_bits, mode="clip"), np.repeat(split, sizes * m)
-            ordered = ordered.take(np.concatenate([np.flatnonzero(left & kept), np.flatnonzero(~left & kept)]), mode="clip")
+            sides = side.take(ordered & row_bits, mode="clip")
+            ordered = ordered.take(np.concatenate([np.flatnonzero(sides == 1), np.flatnonzero(sides == 2)]), mode="clip")
         members, of = members[split[of]], of[split[of]]
-        left = goes_left[members]
+        left = side[members] == 1
         n_left = np.bincount(of[left], minlength=len(sizes))[split]
         sizes = np.concatenate([n_left, sizes[split] - n_left])
         members = np.concatenate([members[left], members[~left]])
@@ -185,7 +200,9 @@ def fit_each(Xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], p: TreeParams)
     model, rows = np.repeat(np.arange(len(ys)), counts), np.arange(len(y))
     starts = np.cumsum(counts) - counts
     ordered, row_bits = _ordered(Xs)
+    ordered_rows = ordered & row_bits
     by_feature = np.ascontiguousarray(X.T)
+    every_column = np.tile(np.arange(m), (len(ys), 1))
     # Random choices depend on the seed and the length of a series, never on what else is in the batch.
     lengths, length = np.unique(counts, return_inverse=True)
     draws = [np.random.default_rng(p.seed) for _ in lengths]
@@ -196,20 +213,25 @@ def fit_each(Xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], p: TreeParams)
     number = np.zeros(feature.shape)
     pred = base[model]
     for k in range(p.n_trees):
-        members, order, sizes, allowed = rows, ordered, counts, np.ones((len(ys), m), dtype=bool)
+        members, order, sizes, columns = rows, ordered, counts, every_column
+        used = None
         if p.subsample < 1.0:
             drawn = np.ones((len(lengths), lengths.max()), dtype=bool)
             for i, (rng, n) in enumerate(zip(draws, lengths)):
                 chosen = rng.random(n) < p.subsample
                 drawn[i, :n] = chosen if chosen.any() else True
             kept = drawn[length[model], rows - starts[model]]
-            members, order, sizes = rows[kept], ordered.take(np.flatnonzero(kept.take(ordered & row_bits))), np.bincount(model[kept], minlength=len(ys))
+            members, sizes = rows[kept], np.bincount(model[kept], minlength=len(ys))
+            used = kept.take(ordered_rows, mode="clip")
         if n_cols < m:
-            columns = np.zeros((len(lengths), m), dtype=bool)
-            for i, rng in enumerate(draws):
-                columns[i, rng.choice(m, n_cols, replace=False)] = True
-            allowed = columns[length]
-        _grow(by_feature, pred - y, members, order, row_bits, sizes, allowed, p, feature[k], number[k])
+            columns = np.array([np.sort(rng.choice(m, n_cols, replace=False)) for rng in draws])[length]
+            chosen = np.zeros((len(ys), m), dtype=bool)
+            np.put_along_axis(chosen, columns, True, axis=1)
+            allowed = np.repeat(chosen.ravel(), np.repeat(counts, m))
+            used = allowed if used is None else used & allowed
+        if used is not None:
+            order = ordered.take(np.flatnonzero(used), mode="clip")
+        _grow(by_feature, pred - y, members, order, row_bits, sizes, columns, p, feature[k], number[k])
         pred = pred + _leaf_values(X, feature[k:k + 1], number[k:k + 1], model)[0]
     return BoostedTrees(base, feature, number)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opskpi.operators import forecast, trees
 
@@ -40,3 +41,11 @@ def test_many_series_are_dealt_over_more_tasks_than_the_session_has_cores(spark)
     series = spark.range(companies).select(F.col("id").alias("companyId"), months.alias("snapshotDate"), F.lit(1.0).alias("value"))
     sizes = forecast.packed_series(series, 3, "companyId").groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) >= 3 * cores and max(r["count"] for r in sizes) < 2 * forecast.SERIES_PER_TASK
+
+
+def test_no_batch_of_a_task_is_left_with_a_few_series(spark):
+    series = F.array(F.lit("2024-01-31").cast("date")).alias("dates"), F.array(F.lit(1.0)).alias("values")
+    packed = spark.range(forecast.SERIES_AT_ONCE + 10, numPartitions=1).select(F.col("id").alias("companyId"), *series)
+    sizes = forecast.for_each_batch(packed, lambda companies, batch: [(len(batch),)], T.StructType([T.StructField("size", T.LongType())]))
+    found = [r["size"] for r in sizes.collect()]
+    assert sum(found) == forecast.SERIES_AT_ONCE + 10 and forecast.SERIES_AT_ONCE / 2 < min(found) <= max(found) <= forecast.SERIES_AT_ONCE
